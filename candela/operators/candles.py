@@ -1,10 +1,10 @@
 """OHLCV candles and bars over epoch-aligned tumbling buckets.
 
 Open and close are deterministic: the first and last row with a price,
-ordered by wall-clock time, then ``trade_id``, then price. They are the
-minimum and maximum of a ``(time, trade_id, price)`` struct built only for
-rows with a price, so nulls never win and ties break the same way on every
-run, whatever the partitioning.
+ordered by wall-clock time, then ``trade_id`` (a missing id after all
+others), then price. They are the minimum and maximum of a struct of those
+keys built only for rows with a price, so null prices never win and ties
+break the same way on every run, whatever the partitioning.
 """
 
 from __future__ import annotations
@@ -20,7 +20,12 @@ TS = "exchange_time_ts"
 def _ordered_price() -> Column:
     return F.when(
         F.col("price").isNotNull(),
-        F.struct(F.col(TS).alias("t"), F.col("trade_id").alias("i"), F.col("price").alias("p")),
+        F.struct(
+            F.col(TS).alias("t"),
+            F.col("trade_id").isNull().alias("n"),
+            F.col("trade_id").alias("i"),
+            F.col("price").alias("p"),
+        ),
     )
 
 
