@@ -1,13 +1,16 @@
 """Live candles: keep candles current as trade rows stream in.
 
 The streaming job aggregates per symbol and event-time window behind a
-watermark: rows older than the watermark (latest event time seen in
-earlier micro-batches minus the delay) are dropped and their state is
-evicted, so state stays bounded by the delay, not by the data.
-
-:func:`replay_watermark` gives the same answer as a batch job over the
-stored table when each write of the table is one micro-batch: it computes
-every write's watermark from the writes before it.
+watermark (latest event time seen minus the delay). Spark judges lateness
+per window: a late row still counts while its window is open, and a
+window's state is evicted once the watermark passes its end, so state stays
+bounded by the delay, not by the data.
+
+:func:`replay_watermark` applies the stricter row-level rule as a batch job
+over the stored table, one write per micro-batch: each write's watermark is
+the latest event time of the writes before it minus the delay, and every
+row older than it is dropped. It is the reproducible answer for a table
+whose writes are known; the live stream keeps a superset of its rows.
 """
 
 from __future__ import annotations
