@@ -40,7 +40,10 @@ def with_payload(records, value_col: str = "value"):
     """
     text = F.col(value_col).cast("string")
     out = records.withColumn("_text", text).withColumn("_utf8", F.is_valid_utf8(F.col("_text")))
-    out = out.withColumn("_doc", F.try_parse_json(F.col("_text")))
+    # A one-element explode materialises the parsed document once per record.
+    # As a plain projection, Catalyst would inline the parse into every field
+    # expression and into filters pushed below it, parsing each value ~20 times.
+    out = out.select("*", F.explode(F.array(F.try_parse_json(F.col("_text")))).alias("_doc"))
     kinds = {f"_k_{f}": _json_kind(F.col("_doc"), f) for f in PAYLOAD_FIELDS}
     return out.withColumns(kinds)
 

@@ -117,11 +117,15 @@ def rebuild_table_from_log(spark: SparkSession, tables_dir: str, target: str | N
     the rebuilt table."""
     target = target or run_dir(spark, "trades-rebuilt")
     log = read_log(spark, tables_dir, "trade_log", "earliest", "latest")
-    assessed = ops.assess_records(log)
-    rebuild_id = 0
-    trades = ops.trades_from_log(log).withColumns(
-        {"batch_id": F.lit(rebuild_id).cast("bigint"), "committed_at": F.current_timestamp()}
-    )
-    rebuild_table(trades, target)
-    ops.rejected(assessed).write.mode("overwrite").parquet(f"{target}_quarantine")
+    # Parsed once, feeding both the table and the quarantine.
+    assessed = ops.assess_records(log).persist()
+    try:
+        rebuild_id = 0
+        trades = ops.trades_from_assessed(assessed).withColumns(
+            {"batch_id": F.lit(rebuild_id).cast("bigint"), "committed_at": F.current_timestamp()}
+        )
+        rebuild_table(trades, target)
+        ops.rejected(assessed).write.mode("overwrite").parquet(f"{target}_quarantine")
+    finally:
+        assessed.unpersist()
     return read_trades(spark, target).select(*INGESTED_COLUMNS)

@@ -43,7 +43,7 @@ def read_log(
         reader = reader.option("endingOffsets", _kafka_offsets(ending_offsets))
         return reader.load()
     log = spark.read.schema(schemas.LOG).parquet(table_path(tables_dir, name))
-    return log.where(offset_range(starting_offsets, ending_offsets))
+    return spread_thin_scan(log.where(offset_range(starting_offsets, ending_offsets)))
 
 
 def offset_range(starting: dict[int, int] | str, ending: dict[int, int] | str):
@@ -90,12 +90,26 @@ def trade_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "trades_stream", schemas.TRADES)
 
 
+def spread_thin_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    JSON validation costs far more per record than reading it, so a log
+    stored in one or two large row groups would leave all but a couple of
+    cores idle. A large table already has thousands of splits and is
+    returned unchanged: no extra shuffle where it would cost the most.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def trade_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "trade_log", schemas.LOG)
+    return spread_thin_scan(read_table(spark, tables_dir, "trade_log", schemas.LOG))
 
 
 def feed_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "feed_frames", schemas.FEED_FRAMES)
+    return spread_thin_scan(read_table(spark, tables_dir, "feed_frames", schemas.FEED_FRAMES))
 
 
 def products(spark: SparkSession, tables_dir: str) -> DataFrame:
