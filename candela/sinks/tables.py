@@ -41,8 +41,22 @@ def append_trades(
     Earlier files are never rewritten."""
     spark = trades.sparkSession
     ensure_table(spark, name, path, fmt)
-    _conform(trades).write.format(fmt).mode("append").partitionBy("hour_id").save(path)
+    rows = _conform(trades)
+    rows.write.format(fmt).mode("append").partitionBy("hour_id").save(path)
     if name:
+        register_hours(spark, name, rows)
+
+
+def register_hours(spark: SparkSession, name: str, rows: DataFrame) -> None:
+    """Make the hours just written visible through the catalog. Only the
+    touched hours are added (one row per hour: a bounded list); a full
+    partition scan of the table happens only for the null partition."""
+    hours = [r.hour_id for r in rows.select("hour_id").distinct().collect()]
+    known = [h for h in hours if h is not None]
+    if known:
+        specs = " ".join(f"PARTITION (hour_id='{h}')" for h in known)
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {specs}")
+    if len(known) < len(hours):
         spark.catalog.recoverPartitions(name)
 
 

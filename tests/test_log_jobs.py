@@ -125,3 +125,53 @@ def test_pair_export_matches_stored_order(spark, sf001):
             sec[s].setdefault("_seen", set()).add(t["symbol"])
     both = {s for s, v in sec.items() if v["_seen"] == {"ETH-USD", "BTC-USD"}}
     assert {r[0] for r in spark_rows(df)} == both
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_routing_audit(spark, data_root, scale):
+    import json as _json
+
+    import pyarrow.parquet as pq
+
+    d = f"{data_root}/{scale}"
+    routes = {r["product_id"]: r["partition"] for r in pq.read_table(f"{d}/products.parquet").to_pylist()}
+    expected = collections.defaultdict(lambda: [0, 0])
+    for r in brute.log_records(d):
+        if not r["value"]:
+            continue
+        try:
+            obj = _json.loads(r["value"].decode("utf-8"))
+        except (UnicodeDecodeError, ValueError):
+            continue
+        if not isinstance(obj, dict) or not isinstance(obj.get("symbol"), str):
+            continue
+        s = obj["symbol"]
+        expected[s][0] += 1
+        expected[s][1] += r["partition"] != routes.get(s, 0)
+    got = {r.symbol: (r.partition, r.records, r.misrouted) for r in log_views.route_symbol_partitions(spark, d).collect()}
+    assert got == {s: (routes.get(s, 0), n, m) for s, (n, m) in expected.items()}
+
+
+def test_wide_stream_keys_hours_by_ingest_time(spark, sf001):
+    from candela.plans import streaming_jobs
+
+    trades = {(t["partition"], t["offset"]): t for t in brute.accepted_trades(sf001)}
+    rows = streaming_jobs.ingest_wide_stream(spark, sf001)
+    got = {(r.partition, r.offset): r for r in rows.collect()}
+    assert set(got) == set(trades)
+    for k, t in trades.items():
+        r = got[k]
+        assert r.hour_id == t["ingest_hour_id"]
+        assert (r.exchange_hour, r.exchange_day, r.exchange_month) == (t["wall"].hour, t["wall"].day, t["wall"].month)
+
+
+def test_feed_to_table_keeps_every_parseable_trade(spark, sf001):
+    from candela.plans import streaming_jobs
+
+    expected = sorted(
+        (t["symbol"], t["trade_id"], t["price"]) for t in brute.normalized_feed(sf001)
+        if brute.parse_instant(t["exchange_time"]) is not None
+    )
+    got = streaming_jobs.feed_to_table(spark, sf001).collect()
+    assert sorted((r.symbol, r.trade_id, r.price) for r in got) == expected
+    assert all(r.key == r.symbol for r in got)
