@@ -219,6 +219,40 @@ SELECT *, date_trunc('minute', ingest_time_ts) AS ingest_time_minute,
 FROM (SELECT *, {_wall('ingest_time')} AS ingest_time_ts FROM trades_stream)
 """
 
+INGEST_FRESHNESS_SQL = """
+SELECT batch_id, committed_at, count(*) AS rows,
+    min(d) AS min_delay_s, avg(d) AS avg_delay_s, max(d) AS max_delay_s,
+    count(*) FILTER (WHERE d <= 15) AS rows_within_claim
+FROM (
+    SELECT *, (epoch_us(committed_at) - (epoch_us(exchange_time_ts) - 25200000000)) / 1e6 AS d
+    FROM trades_stream
+)
+GROUP BY ALL
+"""
+
+DELIVERY_DUPLICATES_SQL = """
+WITH fp AS (
+    SELECT partition, "offset", min(committed_at) AS first_pos FROM trades_stream GROUP BY ALL
+),
+ft AS (
+    SELECT symbol, trade_id, exchange_time, min({'c': committed_at, 'p': partition, 'o': "offset"}) AS f
+    FROM trades_stream WHERE symbol IS NOT NULL AND trade_id IS NOT NULL GROUP BY ALL
+),
+m AS (
+    SELECT t.*, fp.first_pos, ft.f
+    FROM trades_stream t
+    LEFT JOIN fp ON t.partition = fp.partition AND t."offset" = fp."offset"
+    LEFT JOIN ft ON t.symbol = ft.symbol AND t.trade_id = ft.trade_id AND t.exchange_time = ft.exchange_time
+)
+SELECT batch_id, committed_at, count(*) AS rows,
+    count(*) FILTER (WHERE committed_at > first_pos) AS rewritten_rows,
+    count(*) FILTER (
+        WHERE f IS NOT NULL AND (partition <> f.p OR "offset" <> f.o) AND committed_at >= f.c
+        AND NOT coalesce(committed_at > first_pos, false)
+    ) AS retried_rows
+FROM m GROUP BY ALL
+"""
+
 # Every row of the table, for jobs that must keep the table's rows intact.
 ALL_TRADE_ROWS_SQL = "SELECT * FROM trades_stream"
 
@@ -254,4 +288,6 @@ REFERENCE_SQL = {
     "latest_trades": LATEST_TRADES_SQL,
     "wide_trade_view": WIDE_TRADE_VIEW_SQL,
     "copy_trade_table": ALL_TRADE_ROWS_SQL,
+    "ingest_freshness": INGEST_FRESHNESS_SQL,
+    "delivery_duplicates": DELIVERY_DUPLICATES_SQL,
 }

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.operators import activity, candles, filters, history, pairs
+from candela.operators import activity, candles, filters, history, pairs, quality
 from candela.operators.records import wide_columns
 from candela.plans.reference_times import AS_OF, CURRENT_HOUR_ID, VIEW_NOW
 from candela.schemas import CANDLE_COLUMNS, TRADE_COLUMNS
@@ -195,3 +195,14 @@ def time_travel_counts(spark: SparkSession, tables_dir: str, as_of: str = AS_OF)
 
 def write_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.write_history(trade_table(spark, tables_dir)).orderBy("version")
+
+
+def ingest_freshness(spark: SparkSession, tables_dir: str, claim_s: float = 15.0) -> DataFrame:
+    """Per write of the table, the delay from trade to commit against the
+    dashboard's freshness claim."""
+    return quality.ingest_freshness(trade_table(spark, tables_dir), claim_s).orderBy("committed_at", "batch_id")
+
+
+def delivery_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per write, rows re-written after a restart and producer retries."""
+    return quality.delivery_duplicates(trade_table(spark, tables_dir)).orderBy("committed_at", "batch_id")
