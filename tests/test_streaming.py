@@ -152,3 +152,15 @@ def test_live_candles_stream_and_replay(spark):
     assert replayed[0][2:4] == (100.0, 100.0)
     closed = live.replayed_candles(table, closed_only=True).collect()
     assert sorted(r.bucket_start.minute for r in closed) == [0, 1]
+
+
+def test_empty_batch_writes_nothing(spark):
+    import os
+
+    base = run_dir(spark, "test-empty")
+    target = f"{base}/trades"
+    writer = BatchWriter(target, f"{target}_quarantine", f"{target}_batches")
+    writer(_log(spark, []), 0)
+    local = target.removeprefix("file:")
+    assert not os.path.exists(local) and not os.path.exists(f"{local}_quarantine")
+    assert [tuple(r)[::2] for r in batch_metrics(spark, f"{target}_batches").collect()] == [(0, 0)]
