@@ -1,16 +1,16 @@
 """Live candles: keep candles current as trade rows stream in.
 
-The streaming job aggregates per symbol and event-time window behind a
-watermark (latest event time seen minus the delay). Spark judges lateness
-per window: a late row still counts while its window is open, and a
-window's state is evicted once the watermark passes its end, so state stays
-bounded by the delay, not by the data.
-
-:func:`replay_watermark` applies the stricter row-level rule as a batch job
-over the stored table, one write per micro-batch: each write's watermark is
-the latest event time of the writes before it minus the delay, and every
-row older than it is dropped. It is the reproducible answer for a table
-whose writes are known; the live stream keeps a superset of its rows.
+Two lateness rules are offered. ``row`` (the default) drops every row
+older than the watermark, the latest event time of earlier micro-batches
+minus the delay; it runs as a custom stateful operator
+(:mod:`candela.streaming.rowlevel`). ``window`` is Spark's windowed
+aggregation, which keeps a late row while its window is open and runs
+entirely in the JVM. Both evict a candle's state once the watermark passes
+its end, so state stays bounded by the delay, not by the data.
+
+:func:`replay_watermark` applies the row-level rule as a batch job over
+the stored table, one write per micro-batch, and gives the same candles as
+the row-level stream fed one write at a time.
 """
 
 from __future__ import annotations
@@ -47,14 +47,27 @@ def start_live_candles(
     mode: str = "update",
     trigger: str | None = "10 seconds",
     available_now: bool = False,
+    lateness: str = "row",
 ) -> StreamingQuery:
-    """Run :func:`live_candles` and keep a result table at ``path``.
+    """Run live candles and keep a result table at ``path``.
+
+    ``lateness="row"`` drops every row behind the watermark (a custom
+    stateful operator, :mod:`candela.streaming.rowlevel`); ``"window"``
+    uses Spark's windowed aggregation, which keeps a late row while its
+    window is open and stays entirely in the JVM.
 
     ``update`` mode re-emits changed candles every micro-batch, merged into
     the result by key (the dashboard's freshness); ``append`` mode emits each
     candle once, after the watermark closes its window.
     """
-    candles_df = live_candles(trades_stream, width_s, delay)
+    if lateness == "row":
+        from candela.streaming.rowlevel import row_level_candles
+
+        candles_df = row_level_candles(trades_stream, width_s, delay, mode)
+    elif lateness == "window":
+        candles_df = live_candles(trades_stream, width_s, delay)
+    else:
+        raise ValueError("lateness must be 'row' or 'window'")
     if mode == "append":
         stream = candles_df.writeStream.format("parquet").outputMode("append").option("path", path)
     elif mode == "update":

@@ -137,19 +137,31 @@ def test_live_candles_stream_and_replay(spark):
         all_rows += batch
         _trade_rows(spark, batch).coalesce(1).write.parquet(f"{base}/landing/{i:03d}-{uuid.uuid4().hex[:6]}")
     table = _trade_rows(spark, all_rows)
-    stream = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", 1).option(
-        "recursiveFileLookup", "true").parquet(f"{base}/landing")
-    q = live.start_live_candles(stream, f"{base}/candles", f"{base}/ck", available_now=True)
-    q.awaitTermination()
     cols = ["symbol", "bucket_start", "open", "close", "volume", "trades"]
-    streamed = sorted(tuple(r) for r in live.read_upserted(spark, f"{base}/candles").select(*cols).collect())
-    # The stream judges lateness per window: the open window still takes the row.
+
+    def run(lateness, mode):
+        out = f"{base}/{lateness}-{mode}"
+        stream = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", 1).option(
+            "recursiveFileLookup", "true").parquet(f"{base}/landing")
+        q = live.start_live_candles(
+            stream, out, f"{out}-ck", available_now=True, lateness=lateness, mode=mode
+        )
+        q.awaitTermination()
+        result = live.read_upserted(spark, out) if mode == "update" else spark.read.parquet(out)
+        return sorted(tuple(r) for r in result.select(*cols).collect())
+
+    # Spark's windowed aggregation: the open window still takes the late row.
     batch = sorted(tuple(r) for r in candles(table, 60).select(*cols).collect())
-    assert streamed == batch
-    # The replay applies the row-level rule and drops it.
+    assert run("window", "update") == batch
+    # The row-level rule drops it, in the stream and in the replay alike.
     replayed = sorted(tuple(r) for r in live.replayed_candles(table).select(*cols).collect())
     assert [r[-1] for r in replayed] == [1, 2, 1]
     assert replayed[0][2:4] == (100.0, 100.0)
+    assert run("row", "update") == replayed
+    closed_replay = sorted(
+        tuple(r) for r in live.replayed_candles(table, closed_only=True).select(*cols).collect()
+    )
+    assert run("row", "append") == closed_replay
     closed = live.replayed_candles(table, closed_only=True).collect()
     assert sorted(r.bucket_start.minute for r in closed) == [0, 1]
 
