@@ -176,3 +176,28 @@ def test_empty_batch_writes_nothing(spark):
     local = target.removeprefix("file:")
     assert not os.path.exists(local) and not os.path.exists(f"{local}_quarantine")
     assert [tuple(r)[::2] for r in batch_metrics(spark, f"{target}_batches").collect()] == [(0, 0)]
+
+
+def test_row_level_stream_equals_replay_on_sample_writes(spark, sf001):
+    from candela.sources.tables import trade_table
+
+    base = run_dir(spark, "test-live-sample")
+    table = trade_table(spark, sf001)
+    writes = [r.committed_at for r in table.select("committed_at").distinct().orderBy("committed_at").limit(25).collect()]
+    sample = table.where(F.col("committed_at").isin(writes))
+    for i, w in enumerate(writes):
+        sample.where(F.col("committed_at") == w).coalesce(1).write.parquet(f"{base}/landing/{i:03d}")
+    stream = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", 1).option(
+        "recursiveFileLookup", "true").parquet(f"{base}/landing")
+    q = live.start_live_candles(stream, f"{base}/out", f"{base}/ck", available_now=True)
+    q.awaitTermination()
+    cols = ["symbol", "bucket_start", "exchange_time_max", "open", "high", "low", "close", "volume", "trades"]
+    # Volumes are summed in another order by the stream: compare them rounded.
+    def rows(df):
+        return sorted(
+            tuple(float(f"{v:.12g}") if isinstance(v, float) else v for v in r) for r in df.select(*cols).collect()
+        )
+
+    streamed = rows(live.read_upserted(spark, f"{base}/out"))
+    replayed = rows(live.replayed_candles(sample))
+    assert streamed == replayed and len(replayed) > 10
