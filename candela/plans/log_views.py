@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.functions import records as R
-from candela.functions import times as T
 from candela.operators import candles, feed, pairs
 from candela.operators import records as ops
 from candela.schemas import CANDLE_COLUMNS, INGESTED_COLUMNS

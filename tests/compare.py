@@ -8,7 +8,7 @@ import math
 import duckdb
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, TimestampType
+from pyspark.sql.types import TimestampType
 
 TABLES = ("trades_stream", "table_files", "trade_log", "feed_frames", "products")
 

@@ -89,7 +89,6 @@ def test_parsed_payloads(spark, data_root, scale):
 
 
 def test_log_candles_equal_candles_of_accepted(spark, sf001):
-    from candela.operators.candles import candles
 
     trades = brute.accepted_trades(sf001)
     by_key = collections.defaultdict(list)

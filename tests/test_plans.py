@@ -1,7 +1,6 @@
 """Physical plans: filters reach the scan, partitions are pruned, no plan
 runs Python per row, and the JSON parse happens once per record."""
 
-from pyspark.sql import functions as F
 
 from candela.operators import filters
 from candela.plans import log_views, table_views
