@@ -12,14 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from candela.functions.times import parse_instant
 from candela.schemas import PAYLOAD_FIELDS
 
 OUTCOMES = ("empty", "malformed", "missing_field", "bad_time", "ok")
 
-_INTEGER = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
-_NUMBER = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
-_TEXT = r"^STRING$"
+# JSON value kinds (VARIANT type names) accepted for each declared type.
+_INTEGER = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+_NUMBER = _INTEGER + ("FLOAT", "DOUBLE")
 
 
 def _json_kind(doc: Column, field: str) -> Column:
@@ -27,9 +26,14 @@ def _json_kind(doc: Column, field: str) -> Column:
     return F.schema_of_variant(F.variant_get(doc, f"$.{field}", "variant"))
 
 
-def _kind_pattern(field: str) -> str:
+def _kind_ok(field: str, kind: Column) -> Column:
+    """True when a present, non-null JSON value has the field's type."""
     t = PAYLOAD_FIELDS[field].simpleString()
-    return {"bigint": _INTEGER, "double": _NUMBER, "string": _TEXT}[t]
+    if t == "string":
+        return kind == "STRING"
+    if t == "bigint":
+        return kind.isin(*_INTEGER)
+    return kind.isin(*_NUMBER) | kind.startswith("DECIMAL(")
 
 
 def with_payload(records, value_col: str = "value"):
@@ -50,7 +54,7 @@ def with_payload(records, value_col: str = "value"):
 
 def _field_ok(field: str) -> Column:
     kind = F.col(f"_k_{field}")
-    return kind.isNull() | (kind == "VOID") | kind.rlike(_kind_pattern(field))
+    return kind.isNull() | (kind == "VOID") | _kind_ok(field, kind)
 
 
 def payload_fields() -> list[Column]:
@@ -59,12 +63,14 @@ def payload_fields() -> list[Column]:
     for field, dtype in PAYLOAD_FIELDS.items():
         kind = F.col(f"_k_{field}")
         typed = F.try_variant_get(F.col("_doc"), f"$.{field}", dtype.simpleString())
-        cols.append(F.when(kind.rlike(_kind_pattern(field)), typed).alias(field))
+        cols.append(F.when(_kind_ok(field, kind), typed).alias(field))
     return cols
 
 
 def outcome(value_col: str = "value") -> Column:
-    """First applicable outcome of a record; needs :func:`with_payload` columns.
+    """First applicable outcome of a record; needs :func:`with_payload`
+    columns plus the typed fields of :func:`payload_fields` and
+    ``exchange_instant`` (the parsed exchange time).
 
     empty: null or empty value. malformed: not UTF-8, not a JSON object, or a
     trade field of the wrong JSON type. missing_field: no symbol or trade_id.
@@ -72,18 +78,16 @@ def outcome(value_col: str = "value") -> Column:
     """
     value = F.col(value_col)
     doc = F.col("_doc")
-    is_object = F.schema_of_variant(doc).startswith("OBJECT")
+    # A parsed document is an object exactly when its text opens with '{'.
+    is_object = F.col("_text").rlike(r"^\s*\{")
     types_ok = F.lit(True)
     for field in PAYLOAD_FIELDS:
         types_ok = types_ok & _field_ok(field)
-    symbol = F.try_variant_get(doc, "$.symbol", "string")
-    trade_id = F.try_variant_get(doc, "$.trade_id", "bigint")
-    exchange_time = F.try_variant_get(doc, "$.exchange_time", "string")
     return (
         F.when(value.isNull() | (F.octet_length(value) == 0), F.lit("empty"))
         .when(~F.col("_utf8") | doc.isNull() | ~is_object | ~types_ok, F.lit("malformed"))
-        .when(symbol.isNull() | trade_id.isNull(), F.lit("missing_field"))
-        .when(parse_instant(exchange_time).isNull(), F.lit("bad_time"))
+        .when(F.col("symbol").isNull() | F.col("trade_id").isNull(), F.lit("missing_field"))
+        .when(F.col("exchange_instant").isNull(), F.lit("bad_time"))
         .otherwise(F.lit("ok"))
     )
 

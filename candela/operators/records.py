@@ -29,13 +29,14 @@ def decode_records(log: DataFrame) -> DataFrame:
 def assess_records(log: DataFrame) -> DataFrame:
     """Every record with its outcome (``reason``) and its parsed fields.
 
-    Columns: the log columns, ``reason`` and the eight payload fields. Use
+    Columns: the log columns, the eight payload fields, ``exchange_instant``
+    (the exchange time parsed, an instant) and ``reason``. Each field and the
+    instant are computed once and reused by the checks. Use
     :func:`accepted` and :func:`rejected` to split the result.
     """
-    parsed = R.with_payload(log)
-    return R.drop_helpers(
-        parsed.select("*", R.outcome().alias("reason"), *R.payload_fields())
-    )
+    parsed = R.with_payload(log).select("*", *R.payload_fields())
+    parsed = parsed.withColumn("exchange_instant", T.parse_instant(F.col("exchange_time")))
+    return R.drop_helpers(parsed.withColumn("reason", R.outcome()))
 
 
 def parse_payloads(log: DataFrame) -> DataFrame:
@@ -67,10 +68,14 @@ def rejected(assessed: DataFrame) -> DataFrame:
 
 def with_local_times(trades: DataFrame, ingest: bool = True) -> DataFrame:
     """Add ``exchange_time_ts`` (and ``ingest_time_ts``): the instants of the
-    text times shifted to the local wall clock; null when not parseable."""
-    out = trades.withColumn(
-        "exchange_time_ts", T.to_wall_clock(T.parse_instant(F.col("exchange_time")))
+    text times shifted to the local wall clock; null when not parseable.
+    Assessed records carry the parsed ``exchange_instant`` already."""
+    instant = (
+        F.col("exchange_instant")
+        if "exchange_instant" in trades.columns
+        else T.parse_instant(F.col("exchange_time"))
     )
+    out = trades.withColumn("exchange_time_ts", T.to_wall_clock(instant))
     if ingest:
         out = out.withColumn(
             "ingest_time_ts", T.to_wall_clock(T.parse_instant(F.col("ingest_time")))
@@ -106,8 +111,12 @@ def trades_from_assessed(assessed: DataFrame, basis: str = "exchange") -> DataFr
         "offset",
         F.col("key").cast("string").alias("key"),
         *PAYLOAD_FIELDS.keys(),
+        T.to_wall_clock(F.col("exchange_instant")).alias("exchange_time_ts"),
     )
-    trades = with_local_times(trades, ingest=basis == "ingest")
+    if basis == "ingest":
+        trades = trades.withColumn(
+            "ingest_time_ts", T.to_wall_clock(T.parse_instant(F.col("ingest_time")))
+        )
     trades = with_hour_id(trades, basis)
     return trades.drop("ingest_time_ts") if basis == "ingest" else trades
 
