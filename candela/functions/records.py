@@ -37,19 +37,23 @@ def _kind_ok(field: str, kind: Column) -> Column:
 
 
 def with_payload(records, value_col: str = "value"):
-    """Add ``_doc`` (parsed VARIANT), ``_utf8`` and per-field JSON kinds.
+    """Add ``_text``, ``_utf8``, ``_doc`` (the parsed VARIANT) and the
+    per-field JSON kinds ``_k_<field>``.
 
     ``value_col`` is the binary record value. Internal helper columns start
     with an underscore and are dropped by the callers.
     """
     text = F.col(value_col).cast("string")
-    out = records.withColumn("_text", text).withColumn("_utf8", F.is_valid_utf8(F.col("_text")))
     # A one-element explode materialises the parsed document once per record.
     # As a plain projection, Catalyst would inline the parse into every field
     # expression and into filters pushed below it, parsing each value ~20 times.
-    out = out.select("*", F.explode(F.array(F.try_parse_json(F.col("_text")))).alias("_doc"))
-    kinds = {f"_k_{f}": _json_kind(F.col("_doc"), f) for f in PAYLOAD_FIELDS}
-    return out.withColumns(kinds)
+    out = records.select(
+        "*",
+        text.alias("_text"),
+        F.is_valid_utf8(text).alias("_utf8"),
+        F.explode(F.array(F.try_parse_json(text))).alias("_doc"),
+    )
+    return out.select("*", *[_json_kind(F.col("_doc"), f).alias(f"_k_{f}") for f in PAYLOAD_FIELDS])
 
 
 def _field_ok(field: str) -> Column:
@@ -57,14 +61,19 @@ def _field_ok(field: str) -> Column:
     return kind.isNull() | (kind == "VOID") | _kind_ok(field, kind)
 
 
-def payload_fields() -> list[Column]:
-    """The eight trade fields, null when absent, null or of the wrong type."""
-    cols = []
+def payload_field_exprs() -> dict[str, Column]:
+    """The eight trade fields by name, null when absent, null or of the
+    wrong JSON type; needs :func:`with_payload` columns."""
+    exprs = {}
     for field, dtype in PAYLOAD_FIELDS.items():
         kind = F.col(f"_k_{field}")
         typed = F.try_variant_get(F.col("_doc"), f"$.{field}", dtype.simpleString())
-        cols.append(F.when(_kind_ok(field, kind), typed).alias(field))
-    return cols
+        exprs[field] = F.when(_kind_ok(field, kind), typed)
+    return exprs
+
+
+def payload_fields() -> list[Column]:
+    return [expr.alias(name) for name, expr in payload_field_exprs().items()]
 
 
 def outcome(value_col: str = "value") -> Column:

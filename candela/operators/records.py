@@ -34,9 +34,14 @@ def assess_records(log: DataFrame) -> DataFrame:
     instant are computed once and reused by the checks. Use
     :func:`accepted` and :func:`rejected` to split the result.
     """
-    parsed = R.with_payload(log).select("*", *R.payload_fields())
-    parsed = parsed.withColumn("exchange_instant", T.parse_instant(F.col("exchange_time")))
-    return R.drop_helpers(parsed.withColumn("reason", R.outcome()))
+    fields = R.payload_field_exprs()
+    parsed = R.with_payload(log).select(
+        "*",
+        *[expr.alias(name) for name, expr in fields.items()],
+        T.parse_instant(fields["exchange_time"]).alias("exchange_instant"),
+    )
+    keep = [c for c in parsed.columns if not c.startswith("_")]
+    return parsed.select(*keep, R.outcome().alias("reason"))
 
 
 def parse_payloads(log: DataFrame) -> DataFrame:
