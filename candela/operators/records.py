@@ -64,6 +64,14 @@ def accepted(assessed: DataFrame) -> DataFrame:
     return assessed.where(F.col("reason") == "ok")
 
 
+def split_valid(log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(trades, rejects)`` of a log: accepted records as trade rows, and
+    the others with reason, position and raw value. Persist the log first
+    when both are used, so each record is parsed once."""
+    assessed = assess_records(log)
+    return trades_from_assessed(assessed), rejected(assessed)
+
+
 def rejected(assessed: DataFrame) -> DataFrame:
     """Rejects with their reason, position and raw value, for quarantine."""
     return assessed.where(F.col("reason") != "ok").select(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from candela.operators import activity, candles, filters, history, pairs, quality
 from candela.operators.records import wide_columns
+from candela.operators.sql import query_trades
 from candela.plans.reference_times import AS_OF, CURRENT_HOUR_ID, VIEW_NOW
 from candela.schemas import CANDLE_COLUMNS, TRADE_COLUMNS
 from candela.sources.tables import trade_table
@@ -173,8 +174,7 @@ def ad_hoc_trade_sql(
     bound as named parameters, never spliced into the text."""
     if sql == BUSY_BUCKETS_SQL and not params:
         params = dict(BUSY_BUCKETS_PARAMS)
-    wide_columns(trade_table(spark, tables_dir)).createOrReplaceTempView(view)
-    return spark.sql(sql, args=params)
+    return query_trades(wide_columns(trade_table(spark, tables_dir)), sql, view, **params)
 
 
 def latest_trades(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.operators.files import MIB, compaction_plan
+from candela.operators.files import MIB, compaction_plan, file_stats, table_profile
 from candela.session import run_dir
 from candela.sources.tables import read_trades
 
@@ -32,6 +32,29 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def file_inventory(spark: SparkSession, path: str) -> DataFrame:
+    """Data files of a trade table with their rows: ``file_path, hour_id,
+    record_count, file_size_in_bytes``, from Spark's hidden ``_metadata``
+    column. Only the partition column and file metadata are read; the
+    counts come from one aggregation keyed by file."""
+    rows = read_trades(spark, path).select("hour_id", "_metadata.file_path", "_metadata.file_size")
+    return rows.groupBy("file_path", "hour_id").agg(
+        F.count(F.lit(1)).alias("record_count"), F.first("file_size").alias("file_size_in_bytes")
+    )
+
+
+def table_file_stats(spark: SparkSession, path: str) -> DataFrame:
+    """Size statistics of a stored table's files, from a listing."""
+    return file_stats(list_files(spark, path))
+
+
+def stored_table_profile(spark: SparkSession, path: str) -> DataFrame:
+    """Files, bytes, records per hour of a stored table (add times are not
+    kept by plain files, so ``first_added`` and ``last_added`` are null)."""
+    inventory = file_inventory(spark, path).withColumn("added_at", F.lit(None).cast("timestamp"))
+    return table_profile(inventory, sort=True)
+
+
 def files_per_hour(spark: SparkSession, path: str) -> DataFrame:
     return list_files(spark, path).groupBy("hour_id").agg(F.count(F.lit(1)).alias("files"))
 

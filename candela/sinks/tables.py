@@ -9,13 +9,16 @@ from candela import schemas
 from candela.sources.tables import read_trades
 
 
+def conform(trades: DataFrame, schema=schemas.TRADES) -> DataFrame:
+    """Columns of ``schema``, in order, cast to their declared types."""
+    return trades.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def _conform(trades: DataFrame) -> DataFrame:
-    """Columns of the stored table, in order and with their declared types,
-    clustered by ``hour_id`` so each task writes few hour partitions. The
-    rebalance lets adaptive execution split a hot hour over several tasks
-    instead of sending it all to one."""
-    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.TRADES.fields]
-    return trades.select(*cols).hint("rebalance", "hour_id")
+    """The stored table's columns, clustered by ``hour_id`` so each task
+    writes few hour partitions. The rebalance lets adaptive execution split
+    a hot hour over several tasks instead of sending it all to one."""
+    return conform(trades).hint("rebalance", "hour_id")
 
 
 def ensure_table(spark: SparkSession, name: str | None, path: str, fmt: str = "parquet") -> None:

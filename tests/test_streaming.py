@@ -201,3 +201,19 @@ def test_row_level_stream_equals_replay_on_sample_writes(spark, sf001):
     streamed = rows(live.read_upserted(spark, f"{base}/out"))
     replayed = rows(live.replayed_candles(sample))
     assert streamed == replayed and len(replayed) > 10
+
+
+def test_stored_table_inventory(spark, sf001):
+    from candela.plans.upkeep import file_inventory, list_files, stored_table_profile, table_file_stats
+    from candela.sinks.tables import rebuild_table
+    from candela.sources.tables import trade_table
+
+    path = f"{run_dir(spark, 'test-inventory')}/trades"
+    rows = trade_table(spark, sf001)
+    rebuild_table(rows, path)
+    inventory = file_inventory(spark, path)
+    assert inventory.agg(F.sum("record_count")).first()[0] == rows.count()
+    assert inventory.count() == list_files(spark, path).count() == table_file_stats(spark, path).first().file_count
+    per_hour = {r.hour_id: r.total_records for r in stored_table_profile(spark, path).collect()}
+    expected = {r.hour_id: r["count"] for r in rows.groupBy("hour_id").count().collect()}
+    assert per_hour == expected
