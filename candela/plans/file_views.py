@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from candela.operators import files
-from candela.plans.reference_times import CURRENT_HOUR_ID
+from candela.plans.view_times import CURRENT_HOUR_ID
 from candela.sources.tables import table_files
 
 

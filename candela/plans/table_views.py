@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from candela.operators import activity, candles, filters, history, pairs, quality
 from candela.operators.records import wide_columns
 from candela.operators.sql import query_trades
-from candela.plans.reference_times import AS_OF, CURRENT_HOUR_ID, VIEW_NOW
+from candela.plans.view_times import AS_OF, CURRENT_HOUR_ID, VIEW_NOW
 from candela.schemas import CANDLE_COLUMNS, TRADE_COLUMNS
 from candela.sources.tables import trade_table
 

@@ -1,4 +1,4 @@
-"""Fixed reference times for reproducible views.
+"""Fixed times for reproducible views.
 
 A dashboard normally looks back from the current time; jobs that must give
 the same answer on every run take an explicit ``now`` instead. These are the

@@ -7,8 +7,10 @@ from pyspark.sql import SparkSession
 
 @pytest.fixture(scope="session")
 def spark():
+    scratch = tempfile.mkdtemp(prefix="candela-test-")
     session = (
         SparkSession.builder.master("local[8]")
+        .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
         .appName("candela-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
@@ -17,7 +19,7 @@ def spark():
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="candela-test-"))
+        session.sparkContext.setCheckpointDir(f"{scratch}/shared")
     yield session
 
 
