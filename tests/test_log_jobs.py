@@ -174,3 +174,24 @@ def test_feed_to_table_keeps_every_parseable_trade(spark, sf001):
     got = streaming_jobs.feed_to_table(spark, sf001).collect()
     assert sorted((r.symbol, r.trade_id, r.price) for r in got) == expected
     assert all(r.key == r.symbol for r in got)
+
+
+def test_bounded_replay_with_offsets(spark, sf001):
+    records = brute.log_records(sf001)
+    start, end = {0: 20}, {1: 30}
+    expected = sorted(
+        (r["partition"], r["offset"]) for r in records
+        if r["offset"] >= start.get(r["partition"], -1) and r["offset"] < end.get(r["partition"], 1 << 62)
+    )
+    got = sorted((r.partition, r.offset) for r in log_views.bounded_log_replay(spark, sf001, start, end).collect())
+    assert got == expected and len(got) < len(records)
+
+
+def test_stream_from_offsets(spark, sf001):
+    from candela.plans import streaming_jobs
+
+    records = brute.log_records(sf001)
+    start = {0: 20, 3: 5}
+    expected = sorted((r["partition"], r["offset"]) for r in records if r["offset"] >= start.get(r["partition"], -1))
+    got = sorted((r.partition, r.offset) for r in streaming_jobs.stream_log_from_offsets(spark, sf001, start).collect())
+    assert got == expected
