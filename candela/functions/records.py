@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from candela.schemas import PAYLOAD_FIELDS
 
+# Record outcomes, in the order they are tested.
 OUTCOMES = ("empty", "malformed", "missing_field", "bad_time", "ok")
 
 # JSON value kinds (VARIANT type names) accepted for each declared type.
@@ -99,7 +100,3 @@ def outcome(value_col: str = "value") -> Column:
         .when(F.col("exchange_instant").isNull(), F.lit("bad_time"))
         .otherwise(F.lit("ok"))
     )
-
-
-def drop_helpers(df):
-    return df.drop(*[c for c in df.columns if c.startswith("_")])
