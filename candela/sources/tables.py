@@ -48,22 +48,20 @@ def read_log(
 
 def offset_range(starting: dict[int, int] | str, ending: dict[int, int] | str):
     """Predicate for per-partition offset bounds; a partition without a bound
-    uses earliest (start) or latest (end)."""
+    uses earliest (start) or latest (end). Written as comparisons joined by
+    AND / OR so Parquet row-group statistics can skip what is out of range."""
     cond = F.lit(True)
-    if isinstance(starting, dict):
-        start = F.lit(None).cast("bigint")
-        for part, off in starting.items():
-            start = F.when(F.col("partition") == part, F.lit(off)).otherwise(start)
-        cond = cond & (start.isNull() | (F.col("offset") >= start))
-    elif starting not in ("earliest",):
-        raise ValueError("starting offsets must be 'earliest' or a dict")
-    if isinstance(ending, dict):
-        end = F.lit(None).cast("bigint")
-        for part, off in ending.items():
-            end = F.when(F.col("partition") == part, F.lit(off)).otherwise(end)
-        cond = cond & (end.isNull() | (F.col("offset") < end))
-    elif ending not in ("latest",):
-        raise ValueError("ending offsets must be 'latest' or a dict")
+    for bounds, default, compare in (
+        (starting, "earliest", lambda off: F.col("offset") >= off),
+        (ending, "latest", lambda off: F.col("offset") < off),
+    ):
+        if isinstance(bounds, dict):
+            bounded = ~F.col("partition").isin(list(bounds))
+            for part, off in bounds.items():
+                bounded = bounded | ((F.col("partition") == part) & compare(off))
+            cond = cond & bounded
+        elif bounds != default:
+            raise ValueError(f"offsets must be {default!r} or a dict of partition to offset")
     return cond
 
 

@@ -48,3 +48,11 @@ def test_pair_alignment_has_one_shuffle(spark, sf001):
     plan = _plan(table_views.align_pair(spark, sf001).drop("exchange_day"))
     assert plan.count("Exchange hashpartitioning") == 1
     assert "Join" not in plan
+
+
+def test_offset_bounds_reach_the_scan(spark, sf001):
+    from candela.sources.tables import read_log
+
+    plan = _plan(read_log(spark, sf001, starting_offsets={0: 20}, ending_offsets={1: 30}))
+    pushed = plan[plan.index("PushedFilters") :].split("ReadSchema")[0]
+    assert "GreaterThanOrEqual(offset,20)" in pushed and "LessThan(offset,30)" in pushed
