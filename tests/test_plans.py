@@ -53,6 +53,10 @@ def test_pair_alignment_has_one_shuffle(spark, sf001):
 def test_offset_bounds_reach_the_scan(spark, sf001):
     from candela.sources.tables import read_log
 
-    plan = _plan(read_log(spark, sf001, starting_offsets={0: 20}, ending_offsets={1: 30}))
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    try:
+        plan = _plan(read_log(spark, sf001, starting_offsets={0: 20}, ending_offsets={1: 30}))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
     pushed = plan[plan.index("PushedFilters") :].split("ReadSchema")[0]
     assert "GreaterThanOrEqual(offset,20)" in pushed and "LessThan(offset,30)" in pushed
