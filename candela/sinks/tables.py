@@ -63,9 +63,20 @@ def register_hours(spark: SparkSession, name: str, rows: DataFrame) -> None:
         spark.catalog.recoverPartitions(name)
 
 
-def rebuild_table(trades: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Create or replace the hour-partitioned table with ``trades``."""
-    _conform(trades).write.format(fmt).mode("overwrite").partitionBy("hour_id").save(path)
+def rebuild_table(
+    trades: DataFrame, path: str | None, fmt: str = "parquet", name: str | None = None
+) -> None:
+    """Create or replace the hour-partitioned table with ``trades``.
+
+    By path, the folder is overwritten. By ``name``, the table is created or
+    replaced through its catalog (``writeTo(...).createOrReplace()``), which
+    needs a catalog that supports REPLACE, such as Iceberg or Delta.
+    """
+    rows = _conform(trades)
+    if name:
+        rows.writeTo(name).using(fmt).partitionedBy(F.col("hour_id")).createOrReplace()
+        return
+    rows.write.format(fmt).mode("overwrite").partitionBy("hour_id").save(path)
 
 
 def copy_table(

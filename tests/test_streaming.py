@@ -217,3 +217,14 @@ def test_stored_table_inventory(spark, sf001):
     per_hour = {r.hour_id: r.total_records for r in stored_table_profile(spark, path).collect()}
     expected = {r.hour_id: r["count"] for r in rows.groupBy("hour_id").count().collect()}
     assert per_hour == expected
+
+
+def test_batch_progress(spark):
+    from candela.streaming.ingest import batch_progress
+
+    base = run_dir(spark, "test-progress")
+    _log(spark, PIECE_1).write.parquet(f"{base}/landing")
+    q = start_ingest(read_log_stream(spark, f"{base}/landing"), f"{base}/trades", f"{base}/ck", available_now=True)
+    q.awaitTermination()
+    rows = batch_progress(spark, q).collect()
+    assert rows and rows[0].input_rows == len(PIECE_1) and rows[0].completed_at is not None
