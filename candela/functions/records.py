@@ -57,6 +57,18 @@ def with_payload(records, value_col: str = "value"):
     return out.select("*", *[_json_kind(F.col("_doc"), f).alias(f"_k_{f}") for f in PAYLOAD_FIELDS])
 
 
+def materialize(df):
+    """The same rows, behind a one-element explode.
+
+    Filters on the result (``reason == 'ok'``) then apply to finished rows.
+    Without the barrier Catalyst pushes them below the projections that
+    compute the fields and inlines those expressions into the filter, so
+    every JSON lookup and the time parse would run two to six times.
+    """
+    row = F.explode(F.array(F.struct(*[F.col(c) for c in df.columns]))).alias("_row")
+    return df.select(row).select("_row.*")
+
+
 def _field_ok(field: str) -> Column:
     kind = F.col(f"_k_{field}")
     return kind.isNull() | (kind == "VOID") | _kind_ok(field, kind)

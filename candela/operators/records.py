@@ -34,14 +34,10 @@ def assess_records(log: DataFrame) -> DataFrame:
     instant are computed once and reused by the checks. Use
     :func:`accepted` and :func:`rejected` to split the result.
     """
-    fields = R.payload_field_exprs()
-    parsed = R.with_payload(log).select(
-        "*",
-        *[expr.alias(name) for name, expr in fields.items()],
-        T.parse_instant(fields["exchange_time"]).alias("exchange_instant"),
-    )
-    keep = [c for c in parsed.columns if not c.startswith("_")]
-    return parsed.select(*keep, R.outcome().alias("reason"))
+    typed = R.with_payload(log).select("*", *R.payload_fields())
+    timed = typed.withColumn("exchange_instant", T.parse_instant(F.col("exchange_time")))
+    keep = [c for c in timed.columns if not c.startswith("_")]
+    return timed.select(*keep, R.outcome().alias("reason"))
 
 
 def parse_payloads(log: DataFrame) -> DataFrame:
@@ -60,8 +56,18 @@ def parse_payloads(log: DataFrame) -> DataFrame:
     )
 
 
-def accepted(assessed: DataFrame) -> DataFrame:
-    return assessed.where(F.col("reason") == "ok")
+def _with_outcome(assessed: DataFrame, ok: bool, columns: list[str]) -> DataFrame:
+    """Records of one side of the outcome, with ``columns``. The rows are
+    materialised before the filter (see ``materialize``), over the needed
+    columns only."""
+    rows = R.materialize(assessed.select(*columns, "reason"))
+    return rows.where((F.col("reason") == "ok") if ok else (F.col("reason") != "ok"))
+
+
+def accepted(assessed: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Accepted records (outcome ``ok``)."""
+    keep = columns or [c for c in assessed.columns if c != "reason"]
+    return _with_outcome(assessed, True, keep)
 
 
 def split_valid(log: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -74,9 +80,8 @@ def split_valid(log: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def rejected(assessed: DataFrame) -> DataFrame:
     """Rejects with their reason, position and raw value, for quarantine."""
-    return assessed.where(F.col("reason") != "ok").select(
-        "partition", "offset", "reason", "key", "value", "timestamp"
-    )
+    rows = _with_outcome(assessed, False, ["partition", "offset", "key", "value", "timestamp"])
+    return rows.select("partition", "offset", "reason", "key", "value", "timestamp")
 
 
 def with_local_times(trades: DataFrame, ingest: bool = True) -> DataFrame:
@@ -119,7 +124,8 @@ def trades_from_log(log: DataFrame, basis: str = "exchange") -> DataFrame:
 
 def trades_from_assessed(assessed: DataFrame, basis: str = "exchange") -> DataFrame:
     """:func:`trades_from_log` for records already assessed."""
-    trades = accepted(assessed).select(
+    needed = ["partition", "offset", "key", *PAYLOAD_FIELDS.keys(), "exchange_instant"]
+    trades = accepted(assessed, needed).select(
         "partition",
         "offset",
         F.col("key").cast("string").alias("key"),

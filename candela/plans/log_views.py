@@ -43,8 +43,12 @@ def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return assessed.groupBy("partition", "reason").agg(F.count(F.lit(1)).alias("records"))
 
 
+_TIME_COLUMNS = ["partition", "offset", "exchange_time", "exchange_instant", "ingest_time"]
+
+
 def _accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.accepted(ops.assess_records(trade_log(spark, tables_dir)))
+    """Accepted records with the columns the time views need."""
+    return ops.accepted(ops.assess_records(trade_log(spark, tables_dir)), _TIME_COLUMNS)
 
 
 def local_exchange_time(spark: SparkSession, tables_dir: str) -> DataFrame:
