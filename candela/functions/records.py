@@ -100,8 +100,10 @@ def outcome(value_col: str = "value") -> Column:
     """
     value = F.col(value_col)
     doc = F.col("_doc")
-    # A parsed document is an object exactly when its text opens with '{'.
-    is_object = F.col("_text").rlike(r"^\s*\{")
+    # A parsed document is an object when its text opens with '{'; it must
+    # also close with '}', as the parser stops at the end of the first value
+    # and would accept trailing text.
+    is_object = F.col("_text").rlike(r"^\s*\{") & F.col("_text").rlike(r"\}\s*$")
     types_ok = F.lit(True)
     for field in PAYLOAD_FIELDS:
         types_ok = types_ok & _field_ok(field)

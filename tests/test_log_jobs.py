@@ -195,3 +195,27 @@ def test_stream_from_offsets(spark, sf001):
     expected = sorted((r["partition"], r["offset"]) for r in records if r["offset"] >= start.get(r["partition"], -1))
     got = sorted((r.partition, r.offset) for r in streaming_jobs.stream_log_from_offsets(spark, sf001, start).collect())
     assert got == expected
+
+
+def test_odd_values(spark):
+    from candela import schemas
+    from candela.operators.records import assess_records
+
+    # Made-up record values, one per rule.
+    values = [
+        b'{"symbol":"BTC-USD","trade_id":1,"exchange_time":"2026-03-31T10:00:00Z"} trailing',
+        b'  {"symbol":"BTC-USD","trade_id":1,"exchange_time":"2026-03-31T10:00:00Z"}\n',
+        b'{"symbol":"BTC-USD","trade_id":1.0,"exchange_time":"2026-03-31T10:00:00Z"}',
+        b'{"symbol":7,"trade_id":1,"exchange_time":"2026-03-31T10:00:00Z"}',
+        b'{"symbol":"BTC-USD","trade_id":1,"exchange_time":"2026-03-31T10:00"}',
+        b'{"symbol":"BTC-USD","trade_id":1,"exchange_time":"2026-03-31T10:00:00.1234567Z"}',
+        b'{"symbol":"BTC-USD","trade_id":1,"price":null,"side":null,"exchange_time":"2026-03-31 10:00:00"}',
+        b'["symbol"]',
+        b'"text"',
+    ]
+    rows = [(None, v, "trades.raw", 0, i, None, 0) for i, v in enumerate(values)]
+    got = [r.reason for r in assess_records(spark.createDataFrame(rows, schemas.LOG)).orderBy("offset").collect()]
+    expected = [brute.assess(v)[0] for v in values]
+    assert got == expected == [
+        "malformed", "ok", "malformed", "malformed", "bad_time", "bad_time", "ok", "malformed", "malformed",
+    ]
