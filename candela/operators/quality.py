@@ -3,7 +3,7 @@ was, and how many of its rows were delivered more than once."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candela.functions.times import wall_clock_to_instant
@@ -35,25 +35,31 @@ def delivery_duplicates(trades: DataFrame) -> DataFrame:
     restart); a retried row repeats a trade (symbol, trade_id, exchange_time)
     stored earlier at another log position (a producer retry).
 
-    Both are found with one aggregation per identity key, keyed and
-    shuffled by that key, never by write, so a hot symbol or a large write
-    does not land in one task.
+    Each identity is one window partition (one shuffle per key, no join):
+    positions are unique up to a few re-writes and trades up to a few
+    retries, so no window partition grows with the data. Rows without a full
+    trade identity are set aside first rather than gathered under a null key.
     """
-    first_pos = trades.groupBy("partition", "offset").agg(F.min("committed_at").alias("_first_pos"))
-    ident = trades.where(F.col("symbol").isNotNull() & F.col("trade_id").isNotNull())
-    first_trade = ident.groupBy("symbol", "trade_id", "exchange_time").agg(
-        F.min(F.struct("committed_at", "partition", "offset")).alias("_first_trade")
-    )
-    marked = trades.join(first_pos, ["partition", "offset"], "left").join(
-        first_trade, ["symbol", "trade_id", "exchange_time"], "left"
-    )
+    first_pos = F.min("committed_at").over(Window.partitionBy("partition", "offset"))
+    marked = trades.withColumn("_first_pos", first_pos)
     rewritten = F.col("committed_at") > F.col("_first_pos")
+    has_id = F.col("symbol").isNotNull() & F.col("trade_id").isNotNull() & F.col("exchange_time").isNotNull()
+    first_trade = F.min(F.struct("committed_at", "partition", "offset")).over(
+        Window.partitionBy("symbol", "trade_id", "exchange_time")
+    )
     first = F.col("_first_trade")
-    retried = first.isNotNull() & (
-        (F.col("partition") != first["partition"]) | (F.col("offset") != first["offset"])
-    ) & (F.col("committed_at") >= first["committed_at"]) & ~rewritten
-    return marked.groupBy("batch_id", "committed_at").agg(
+    retried = (
+        ((F.col("partition") != first["partition"]) | (F.col("offset") != first["offset"]))
+        & (F.col("committed_at") >= first["committed_at"])
+        & ~rewritten
+    )
+    with_id = marked.where(has_id).withColumn("_first_trade", first_trade).withColumn("_retried", retried)
+    without_id = marked.where(~has_id).withColumn("_retried", F.lit(False))
+    flagged = with_id.select("batch_id", "committed_at", "_first_pos", "_retried").unionByName(
+        without_id.select("batch_id", "committed_at", "_first_pos", "_retried")
+    )
+    return flagged.groupBy("batch_id", "committed_at").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(rewritten).alias("rewritten_rows"),
-        F.count_if(retried).alias("retried_rows"),
+        F.count_if(F.col("committed_at") > F.col("_first_pos")).alias("rewritten_rows"),
+        F.count_if("_retried").alias("retried_rows"),
     )

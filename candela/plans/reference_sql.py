@@ -236,7 +236,8 @@ WITH fp AS (
 ),
 ft AS (
     SELECT symbol, trade_id, exchange_time, min({'c': committed_at, 'p': partition, 'o': "offset"}) AS f
-    FROM trades_stream WHERE symbol IS NOT NULL AND trade_id IS NOT NULL GROUP BY ALL
+    FROM trades_stream
+    WHERE symbol IS NOT NULL AND trade_id IS NOT NULL AND exchange_time IS NOT NULL GROUP BY ALL
 ),
 m AS (
     SELECT t.*, fp.first_pos, ft.f
