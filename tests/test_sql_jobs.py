@@ -30,3 +30,12 @@ def test_parameters_are_bound_not_spliced(spark, sf001):
     hostile = "BTC-USD' OR '1'='1"  # made-up value: quoting must not change the query
     assert table_views.ad_hoc_trade_sql(spark, sf001, sql, symbol=hostile).first().n == 0
     assert table_views.ad_hoc_trade_sql(spark, sf001, sql, symbol="BTC-USD").first().n > 0
+
+
+def test_command_line_lists_and_runs(spark, sf001, capsys):
+    from candela import cli
+
+    jobs = cli.table_jobs_by_name()
+    assert {"dashboard_candles", "quarantine_bad_records", "ingest_trade_stream", "compaction_plan"} <= set(jobs)
+    cli.main(["table_profile", "--tables", sf001, "--rows", "2"])
+    assert "file_count" in capsys.readouterr().out
