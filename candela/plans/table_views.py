@@ -11,7 +11,7 @@ from candela.operators.records import wide_columns
 from candela.operators.sql import query_trades
 from candela.plans.view_times import AS_OF, CURRENT_HOUR_ID, VIEW_NOW
 from candela.schemas import CANDLE_COLUMNS, TRADE_COLUMNS
-from candela.sources.tables import trade_table
+from candela.sources.tables import read_trades, trade_table
 
 DASHBOARD_SYMBOLS = ["BTC-USD", "ETH-USD", "SOL-USD", "ADA-USD", "XRP-USD"]
 CANDLE_WIDTHS = [30, 60, 300, 1800]
@@ -66,11 +66,21 @@ def dashboard_candles(
     width_s: int = 60,
     hours: int = 6,
     now: str = VIEW_NOW,
+    table: str | None = None,
 ) -> DataFrame:
-    """The dashboard's candles for one symbol over a lookback, newest first."""
+    """The dashboard's candles for one symbol over a lookback, newest first.
+
+    ``table`` reads a stored hour-partitioned trade table instead (a path,
+    or a catalog name containing no slash); the lookback then also bounds
+    ``hour_id``, so only the last hours' partitions are scanned.
+    """
     if width_s not in CANDLE_WIDTHS:
         raise ValueError(f"candle width must be one of {CANDLE_WIDTHS}")
-    rows = filters.lookback(filters.for_symbols(trade_table(spark, tables_dir), [symbol]), hours, now)
+    if table:
+        source = read_trades(spark, table, by_name="/" not in table)
+    else:
+        source = trade_table(spark, tables_dir)
+    rows = filters.lookback(filters.for_symbols(source, [symbol]), hours, now, prune_hours=bool(table))
     return candles.candles(rows, width_s, sort=True).select(*CANDLE_COLUMNS)
 
 

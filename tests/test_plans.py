@@ -60,3 +60,11 @@ def test_offset_bounds_reach_the_scan(spark, sf001):
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     pushed = plan[plan.index("PushedFilters") :].split("ReadSchema")[0]
     assert "GreaterThanOrEqual(offset,20)" in pushed and "LessThan(offset,30)" in pushed
+
+
+def test_dashboard_on_stored_table_prunes_hours(spark, sf001):
+    path = f"{run_dir(spark, 'test-dash')}/trades"
+    rebuild_table(trade_table(spark, sf001), path)
+    stored = table_views.dashboard_candles(spark, sf001, table=path)
+    assert "PartitionFilters: [isnotnull(hour_id" in _plan(stored)
+    assert sorted(stored.collect()) == sorted(table_views.dashboard_candles(spark, sf001).collect())
