@@ -38,23 +38,25 @@ def ensure_table(spark: SparkSession, name: str | None, path: str, fmt: str = "p
 
 
 def append_trades(
-    trades: DataFrame, path: str, name: str | None = None, fmt: str = "parquet"
+    trades: DataFrame, path: str, name: str | None = None, fmt: str = "parquet", hours: list | None = None
 ) -> None:
     """Append rows to the hour-partitioned table, creating it when absent.
-    Earlier files are never rewritten."""
+    Earlier files are never rewritten. ``hours``, when the caller knows them,
+    saves a pass to find the touched hours for the catalog."""
     spark = trades.sparkSession
     ensure_table(spark, name, path, fmt)
     rows = _conform(trades)
     rows.write.format(fmt).mode("append").partitionBy("hour_id").save(path)
     if name:
-        register_hours(spark, name, rows)
+        register_hours(spark, name, rows, hours)
 
 
-def register_hours(spark: SparkSession, name: str, rows: DataFrame) -> None:
+def register_hours(spark: SparkSession, name: str, rows: DataFrame, hours: list | None = None) -> None:
     """Make the hours just written visible through the catalog. Only the
     touched hours are added (one row per hour: a bounded list); a full
     partition scan of the table happens only for the null partition."""
-    hours = [r.hour_id for r in rows.select("hour_id").distinct().collect()]
+    if hours is None:
+        hours = [r.hour_id for r in rows.select("hour_id").distinct().collect()]
     known = [h for h in hours if h is not None]
     if known:
         specs = " ".join(f"PARTITION (hour_id='{h}')" for h in known)
