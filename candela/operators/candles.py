@@ -143,3 +143,36 @@ def latest_candles(candle_df: DataFrame, n: int = 100) -> DataFrame:
 def candle_series(candle_df: DataFrame) -> DataFrame:
     """The whole series oldest first, for charting."""
     return candle_df.orderBy("bucket_start", "symbol")
+
+
+def candle_gaps(trades: DataFrame, width_s: int = 60) -> DataFrame:
+    """Buckets without trades inside each symbol's active range (first to
+    last bucket with rows): ``symbol, bucket_start``.
+
+    The candidate buckets are generated per (symbol, hour), spread over the
+    cluster before being expanded, so a long-lived symbol's range never comes
+    from one task; present buckets are removed with an anti-join on the
+    bucket key. ``width_s`` must divide an hour.
+    """
+    if 3600 % width_s:
+        raise ValueError("the width must divide an hour")
+    rows = trades.where(F.col("symbol").isNotNull() & F.col(TS).isNotNull())
+    present = rows.select("symbol", bucket_start(F.col(TS), width_s).alias("bucket_start")).distinct()
+    ranges = present.groupBy("symbol").agg(F.min("bucket_start").alias("lo"), F.max("bucket_start").alias("hi"))
+    hour = F.expr("INTERVAL 1 HOUR")
+    step = F.expr(f"INTERVAL {width_s} SECONDS")
+    hours = ranges.select(
+        "symbol", "lo", "hi",
+        F.explode(F.sequence(F.date_trunc("hour", "lo"), F.col("hi"), hour)).alias("hour"),
+    ).repartition("symbol", "hour")
+    slots = hours.select(
+        "symbol",
+        F.explode(
+            F.sequence(
+                F.greatest(F.col("hour"), F.col("lo")),
+                F.least(F.col("hour") + hour - step, F.col("hi")),
+                step,
+            )
+        ).alias("bucket_start"),
+    )
+    return slots.join(present, ["symbol", "bucket_start"], "left_anti")

@@ -254,6 +254,16 @@ SELECT batch_id, committed_at, count(*) AS rows,
 FROM m GROUP BY ALL
 """
 
+CANDLE_GAPS_SQL = f"""
+WITH c AS (
+    SELECT DISTINCT symbol, {_BUCKET.format(w=60_000_000)} AS bucket_start
+    FROM trades_stream WHERE symbol IS NOT NULL AND exchange_time_ts IS NOT NULL
+),
+r AS (SELECT symbol, min(bucket_start) AS lo, max(bucket_start) AS hi FROM c GROUP BY symbol),
+g AS (SELECT symbol, unnest(generate_series(lo, hi, INTERVAL 60 SECOND)) AS bucket_start FROM r)
+SELECT g.symbol, g.bucket_start FROM g ANTI JOIN c USING (symbol, bucket_start)
+"""
+
 # Every row of the table, for jobs that must keep the table's rows intact.
 ALL_TRADE_ROWS_SQL = "SELECT * FROM trades_stream"
 
@@ -291,4 +301,5 @@ REFERENCE_SQL = {
     "copy_trade_table": ALL_TRADE_ROWS_SQL,
     "ingest_freshness": INGEST_FRESHNESS_SQL,
     "delivery_duplicates": DELIVERY_DUPLICATES_SQL,
+    "candle_gaps": CANDLE_GAPS_SQL,
 }

@@ -216,3 +216,8 @@ def ingest_freshness(spark: SparkSession, tables_dir: str, claim_s: float = 15.0
 def delivery_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per write, rows re-written after a restart and producer retries."""
     return quality.delivery_duplicates(trade_table(spark, tables_dir)).orderBy("committed_at", "batch_id")
+
+
+def candle_gaps(spark: SparkSession, tables_dir: str, width_s: int = 60) -> DataFrame:
+    """Empty one-minute buckets inside each symbol's active range."""
+    return candles.candle_gaps(trade_table(spark, tables_dir), width_s).orderBy("symbol", "bucket_start")
