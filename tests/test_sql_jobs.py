@@ -39,3 +39,17 @@ def test_command_line_lists_and_runs(spark, sf001, capsys):
     assert {"dashboard_candles", "quarantine_bad_records", "ingest_trade_stream", "compaction_plan"} <= set(jobs)
     cli.main(["table_profile", "--tables", sf001, "--rows", "2"])
     assert "file_count" in capsys.readouterr().out
+
+
+def test_command_line_compaction(spark, sf001, capsys):
+    from candela import cli
+    from candela.session import run_dir
+    from candela.sinks.tables import append_trades, rebuild_table
+
+    path = f"{run_dir(spark, 'test-cli')}/trades"
+    rows = trade_table(spark, sf001)
+    rebuild_table(rows.where(F.lit(False)), path)
+    append_trades(rows.where(F.col("committed_at") < F.lit("2026-03-31T12:00:00Z").cast("timestamp")), path)
+    append_trades(rows.where(F.col("committed_at") >= F.lit("2026-03-31T12:00:00Z").cast("timestamp")), path)
+    cli.main(["compact", "--table", path, "--param", 'before_hour_id="2026040118"', "--param", "min_input_files=2"])
+    assert "files_before" in capsys.readouterr().out
