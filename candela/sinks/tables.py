@@ -92,10 +92,13 @@ def copy_table(
     URI), replacing the target. Partitioned by ``hour_id`` unless told
     otherwise; ``partition_by=None`` writes an unpartitioned copy."""
     rows = read_trades(spark, source, fmt)
-    writer = rows.write.format(fmt).mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.save(target)
+        # Clustered by the partition column so each task writes few hours.
+        rows.hint("rebalance", partition_by).write.format(fmt).mode("overwrite").partitionBy(
+            partition_by
+        ).save(target)
+    else:
+        rows.write.format(fmt).mode("overwrite").save(target)
 
 
 def export_parquet(result: DataFrame, path: str) -> None:
