@@ -5,10 +5,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.llm import packing, quality, warc
+from candela.llm import decontamination, packing, pages, quality, toxicity, warc
 from candela.llm.bpe import Tokenizer
 from candela.sources.tables import read_table
 
@@ -52,3 +52,28 @@ def archive_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     archives = warc.archive_pages(read_table(spark, tables_dir, "pages"))
     records = warc.read_archives(archives.repartition(max(1, archives.count())))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def held_out() -> Column:
+    """True for the fifth of the documents whose labels no model may see."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document by a model of the labels not held out."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").where(~held_out())
+    model = toxicity.fit_toxicity(docs, labels)
+    return model.score(docs).select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def find_leaked_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, with the items."""
+    docs = read_table(spark, tables_dir, "documents")
+    return decontamination.find_benchmark_items(docs, read_table(spark, tables_dir, "benchmark"))
+
+
+def extract_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page and its length in code points."""
+    text = pages.main_text(read_table(spark, tables_dir, "pages"))
+    return text.withColumn("n_chars", F.char_length("text").cast("long"))
