@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.llm import decontamination, packing, pages, quality, toxicity, warc
+from candela.llm import decontamination, packing, pages, quality, similarity, toxicity, warc
 from candela.llm.bpe import Tokenizer
 from candela.sources.tables import read_table
 
@@ -77,3 +77,8 @@ def extract_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every page and its length in code points."""
     text = pages.main_text(read_table(spark, tables_dir, "pages"))
     return text.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def group_similar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shingle count and near-duplicate component of every document."""
+    return similarity.similar_documents(read_table(spark, tables_dir, "documents"))
