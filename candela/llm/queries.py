@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.llm import decontamination, packing, pages, quality, similarity, toxicity, warc
+from candela.llm import decontamination, packing, pages, quality, repeats, similarity, toxicity, warc
 from candela.llm.bpe import Tokenizer
 from candela.sources.tables import read_table
 
@@ -82,3 +82,9 @@ def extract_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_similar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shingle count and near-duplicate component of every document."""
     return similarity.similar_documents(read_table(spark, tables_dir, "documents"))
+
+
+def cut_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without its repeated passages."""
+    cut = repeats.remove_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
