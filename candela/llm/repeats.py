@@ -1,25 +1,27 @@
 """Remove passages that documents repeat, wherever they begin.
 
 Every 100-byte string that starts at two places is a repeat. Instead of whole
-suffixes only their first 100 bytes are put in order, by radix passes from the
+suffixes only their first 100 bytes are told apart, by radix passes from the
 most significant digit on; places that are equal to the last digit are the
-repeated strings. After each pass only places with an equal go on:
-
-1. The first digit of a place is the hash of one 24-byte string inside its 100
-   bytes, that with the least hash. Neighbouring places share it, so a run of
-   them goes through the pass as one row.
-2. The second digit is the whole stretch that a run covers. Copies are equal
-   here, and all places of a later copy are repeats.
-3. The last digit is the 100 bytes themselves, for the runs whose stretches
-   differ, which is where repeated passages begin and end.
-
-Between passes the texts are read again rather than kept, and a filter of
-fixed size tells which places go on.
+repeated strings. Neighbouring places have most of their bytes in common, so a
+run of them goes through a pass as one row:
+
+1. The first digit of a place is one 32-byte string inside its 100 bytes, that
+   with the least hash. The places that share one are a run.
+2. Runs with equal digits are compared by the whole stretch they cover. Copies
+   are equal here, and all places of a later copy are repeats.
+3. Where stretches differ, which is where repeated passages begin and end, runs
+   are cut into shorter ones, whose digit is all that their places share. This
+   goes on down to single places, whose digit is the 100 bytes.
+
+After each pass only places go on whose digit has several stretches. The texts
+are read again rather than kept, with a filter of fixed size for those digits.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,13 +33,16 @@ from candela.llm.hashing import Substrings, mix, text_chunks
 from candela.llm.staging import stage
 
 REPEAT_BYTES = 100
-DIGIT_BYTES = 24
+DIGIT_BYTES = 32
 _DIGITS = REPEAT_BYTES - DIGIT_BYTES + 1
 _CHUNK_BYTES = 1 << 18
 
 #: Places that a task compares with each other before it passes them on.
 HELD_PLACES = 1 << 20
 
+#: Lengths of runs in the passes after the second.
+RUN_LENGTHS = (8, 1)
+
 PLACES = "digit bigint, rest bigint, doc_id bigint, text_key bigint, start bigint, n bigint, repeated boolean"
 _COLUMNS = ("digit", "rest", "doc_id", "text_key", "start", "n", "repeated")
 
@@ -48,7 +53,9 @@ class Runs:
     def __init__(self, data: np.ndarray, offsets: np.ndarray) -> None:
         self.hashes = Substrings(data)
         none = np.zeros(0, np.int64)
-        self.digit, self.start, self.n, self.text, self.inside = none.astype(np.uint64), none, none, none, none
+        #: First digit, first place, number of places and text of each run,
+        #: and where the first digit stands.
+        self.digit, self.start, self.n, self.text, self.anchor = none.astype(np.uint64), none, none, none, none
         if len(data) < REPEAT_BYTES:
             return
         digits = mix(self.hashes.all_of_length(DIGIT_BYTES))
@@ -73,14 +80,30 @@ class Runs:
         self.n = np.diff(np.append(first, len(places)))
         self.digit = digits[chosen[first]]
         self.text = np.searchsorted(offsets, self.start, "right") - 1
-        self.inside = chosen[first] - self.start
-
-    def stretches(self, which: np.ndarray) -> np.ndarray:
-        """Hash of all that the places of a run cover, and of where in it the
-        first digit stands."""
-        start = self.start[which]
-        h = self.hashes.hashes(start, start + self.n[which] + REPEAT_BYTES - 1)
-        return mix(mix(h) + (self.inside[which].astype(np.uint64) << np.uint64(20)) + self.n[which].astype(np.uint64))
+        self.anchor = chosen[first]
+
+    def keep(self, which: np.ndarray) -> None:
+        for name in ("digit", "start", "n", "text", "anchor"):
+            setattr(self, name, getattr(self, name)[which])
+
+    def stretches(self) -> np.ndarray:
+        """Hash of all that a run's places cover, and of where it begins."""
+        h = self.hashes.hashes(self.start, self.start + self.n + REPEAT_BYTES - 1)
+        return mix(mix(h) + ((self.anchor - self.start).astype(np.uint64) << np.uint64(20)) + self.n.astype(np.uint64))
+
+    def cut(self, length: int) -> None:
+        """Cut runs at multiples of length before their first digit, so that
+        equal places fall into like runs, and take what all places between
+        two such cuts share as the new digit."""
+        far, near = self.anchor - self.start, self.anchor - self.start - self.n + 1
+        count = far // length - near // length + 1
+        nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        far, near, anchor = (np.repeat(x, count) for x in (far, near, self.anchor))
+        low = (far // length - nth) * length
+        far, near = np.minimum(far, low + length - 1), np.maximum(near, low)
+        shared = self.hashes.hashes(anchor - low, anchor - low - length + 1 + REPEAT_BYTES)
+        self.digit = mix(mix(shared) + low.astype(np.uint64) * np.uint64(2 * REPEAT_BYTES) + np.uint64(length))
+        self.start, self.n, self.text, self.anchor = anchor - far, far - near + 1, np.repeat(self.text, count), anchor
 
 
 def _later(table: dict[str, np.ndarray]) -> np.ndarray:
@@ -114,19 +137,19 @@ def _settled(parts: Iterator[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
 def _lot(parts: list[list[np.ndarray]]) -> pa.RecordBatch:
     table = dict(zip(_COLUMNS, map(np.concatenate, zip(*parts))))
     later = _later(table)
-    return pa.RecordBatch.from_arrays([*(pa.array(c.view(np.int64)) for c in table.values()), pa.array(later)], names=list(_COLUMNS))
-
-
-def _runs(batches: Iterator[pa.RecordBatch], wanted) -> Iterator[tuple[Runs, np.ndarray, list[np.ndarray]]]:
-    """Runs whose first digit passes a filter: which, and their documents,
-    text keys and positions in the text."""
-    for batch in batches:
-        ids, keys = (batch.column(i).to_numpy() for i in (0, 1))
-        for at, data, offsets in text_chunks(batch.column(2), _CHUNK_BYTES):
-            runs = Runs(data, offsets)
-            which = np.flatnonzero(passes(wanted.value, runs.digit))
-            text = runs.text[which]
-            yield runs, which, [ids[at + text], keys[at + text], runs.start[which] - offsets[text]]
+    # What repeats is settled: only its extent goes on, in few long runs.
+    found = {c: table[c][later] for c in ("doc_id", "text_key", "start", "n")}
+    order = np.lexsort([found[c] for c in ("start", "text_key", "doc_id")])
+    text_id, key, start, n = (found[c][order] for c in found)
+    if len(start):
+        new = np.append(True, (text_id[1:] != text_id[:-1]) | (key[1:] != key[:-1]) | (start[1:] != (start + n)[:-1]))
+        first = np.flatnonzero(new)
+        n = np.add.reduceat(n, first)
+        text_id, key, start = text_id[first], key[first], start[first]
+    none = np.zeros(len(start), np.uint64)
+    columns = [np.concatenate([table[c][~later], extra]) for c, extra in zip(_COLUMNS, (none, none, text_id, key, start, n))]
+    repeated = np.arange(len(columns[0])) >= (~later).sum()
+    return pa.RecordBatch.from_arrays([*(pa.array(c.view(np.int64)) for c in columns), pa.array(repeated)], names=list(_COLUMNS))
 
 
 def _identified(docs: DataFrame) -> DataFrame:
@@ -152,28 +175,21 @@ def _first_pass(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(digits, "digit bigint").groupBy("digit").count().where("count > 1")
 
 
-def _second_pass(texts: DataFrame, wanted) -> DataFrame:
-    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _settled(
-            [runs.digit[which], runs.stretches(which), *place, runs.n[which]] for runs, which, place in _runs(batches, wanted)
-        )
+def _next_pass(texts: DataFrame, wanted: list) -> DataFrame:
+    """Runs after len(wanted) passes, whose digits pass one filter each."""
 
-    return texts.mapInArrow(stretches, PLACES)
-
-
-def _last_pass(texts: DataFrame, wanted) -> DataFrame:
-    def places(runs: Runs, which: np.ndarray, place: list[np.ndarray]) -> list[np.ndarray]:
-        n = runs.n[which]
-        nth = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        start = np.repeat(runs.start[which], n) + nth
-        ids, keys, at = (np.repeat(p, n) for p in place)
-        rest = mix(runs.hashes.hashes(start, start + REPEAT_BYTES))
-        return [np.repeat(runs.digit[which], n), rest, ids, keys, at + nth, np.ones(len(nth), np.int64)]
-
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _settled(places(*found) for found in _runs(batches, wanted))
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+        for batch in batches:
+            ids, keys = (batch.column(i).to_numpy() for i in (0, 1))
+            for at, data, offsets in text_chunks(batch.column(2), _CHUNK_BYTES):
+                found = Runs(data, offsets)
+                found.keep(passes(wanted[0].value, found.digit))
+                for length, bitmap in zip(RUN_LENGTHS, wanted[1:]):
+                    found.keep(passes(bitmap.value, found.digit))
+                    found.cut(length)
+                yield [found.digit, found.stretches(), ids[at + found.text], keys[at + found.text], found.start - offsets[found.text], found.n]
 
-    return texts.mapInArrow(strings, PLACES)
+    return texts.mapInArrow(lambda batches: _settled(runs(batches)), PLACES)
 
 
 def _repeated(places: DataFrame) -> DataFrame:
@@ -218,11 +234,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     texts = _identified(docs)
-    first = spark.sparkContext.broadcast(bit_filter(_first_pass(texts), "digit"))
-    second = stage(_second_pass(texts, first), "repeated-stretches")
-    differing = second.where("not repeated").groupBy("digit").agg(F.min("rest").alias("a"), F.max("rest").alias("b")).where("a <> b")
-    last = stage(_last_pass(texts, spark.sparkContext.broadcast(bit_filter(differing, "digit"))), "repeated-strings")
-    ranges = _repeated(second).unionAll(_repeated(last)).groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "n")).alias("ranges"))
+    wanted = [spark.sparkContext.broadcast(bit_filter(_first_pass(texts), "digit"))]
+    found = []
+    for _ in range(1 + len(RUN_LENGTHS)):
+        found.append(stage(_next_pass(texts, list(wanted)), "repeated-runs"))
+        stretches = found[-1].where("not repeated").groupBy("digit").agg(F.min("rest").alias("a"), F.max("rest").alias("b"))
+        wanted.append(spark.sparkContext.broadcast(bit_filter(stretches.where("a <> b"), "digit")))
+    ranges = reduce(DataFrame.unionAll, map(_repeated, found)).groupBy("doc_id", "text_key")
+    ranges = ranges.agg(F.collect_list(F.struct("start", "n")).alias("ranges"))
 
     row = docs.select(F.struct(*docs.columns).alias("row"), _order_id(), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"))
     cut = F.arrow_udf(_cut, "struct<kept: binary, n_bytes: bigint, n_removed: bigint, n_spans: bigint>")
