@@ -43,8 +43,12 @@ HELD_PLACES = 1 << 20
 #: Lengths of runs in the passes after the second.
 RUN_LENGTHS = (8, 1)
 
-PLACES = "digit bigint, rest bigint, doc_id bigint, text_key bigint, start bigint, n bigint, repeated boolean"
-_COLUMNS = ("digit", "rest", "doc_id", "text_key", "start", "n", "repeated")
+PLACES = "digit bigint, rest bigint, doc_id bigint, place bigint, n bigint, repeated boolean"
+_COLUMNS = ("digit", "rest", "doc_id", "place", "n", "repeated")
+
+#: A place is 24 bits of its text's hash, for texts that share a doc_id, and
+#: 32 bits of position.
+_POSITION = (1 << 32) - 1
 
 
 class Runs:
@@ -111,13 +115,13 @@ def _later(table: dict[str, np.ndarray]) -> np.ndarray:
     with an equal at an earlier one of these places."""
     if not len(table["digit"]):
         return np.zeros(0, bool)
-    order = np.lexsort([table[c] for c in ("start", "text_key", "doc_id", "rest", "digit")])
+    order = np.lexsort([table[c] for c in ("place", "doc_id", "rest", "digit")])
     for c in table:
         table[c] = table[c][order]
     same = (table["digit"][1:] == table["digit"][:-1]) & (table["rest"][1:] == table["rest"][:-1])
     group = np.cumsum(np.append(True, ~same)) - 1
     first = np.flatnonzero(np.append(True, ~same))[group]
-    return np.any([table[c] != table[c][first] for c in ("doc_id", "text_key", "start")], axis=0)
+    return np.any([table[c] != table[c][first] for c in ("doc_id", "place")], axis=0)
 
 
 def _settled(parts: Iterator[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
@@ -138,28 +142,22 @@ def _lot(parts: list[list[np.ndarray]]) -> pa.RecordBatch:
     table = dict(zip(_COLUMNS, map(np.concatenate, zip(*parts))))
     later = _later(table)
     # What repeats is settled: only its extent goes on, in few long runs.
-    found = {c: table[c][later] for c in ("doc_id", "text_key", "start", "n")}
-    order = np.lexsort([found[c] for c in ("start", "text_key", "doc_id")])
-    text_id, key, start, n = (found[c][order] for c in found)
-    if len(start):
-        new = np.append(True, (text_id[1:] != text_id[:-1]) | (key[1:] != key[:-1]) | (start[1:] != (start + n)[:-1]))
-        first = np.flatnonzero(new)
-        n = np.add.reduceat(n, first)
-        text_id, key, start = text_id[first], key[first], start[first]
-    none = np.zeros(len(start), np.uint64)
-    columns = [np.concatenate([table[c][~later], extra]) for c, extra in zip(_COLUMNS, (none, none, text_id, key, start, n))]
+    doc_id, place, n = (table[c][later] for c in ("doc_id", "place", "n"))
+    order = np.lexsort([place, doc_id])
+    doc_id, place, n = doc_id[order], place[order], n[order]
+    if len(place):
+        first = np.flatnonzero(np.append(True, (doc_id[1:] != doc_id[:-1]) | (place[1:] != (place + n)[:-1])))
+        doc_id, place, n = doc_id[first], place[first], np.add.reduceat(n, first)
+    own = mix(mix(doc_id.view(np.uint64)) + place.view(np.uint64))  # so that they don't meet in a group
+    columns = [np.concatenate([table[c][~later], extra]) for c, extra in zip(_COLUMNS, (own, own, doc_id, place, n))]
     repeated = np.arange(len(columns[0])) >= (~later).sum()
     return pa.RecordBatch.from_arrays([*(pa.array(c.view(np.int64)) for c in columns), pa.array(repeated)], names=list(_COLUMNS))
 
 
-def _identified(docs: DataFrame) -> DataFrame:
-    """doc_id, text_key and text; rows without a doc_id come last."""
-    body = F.coalesce("text", F.lit(""))
-    return docs.select(_order_id(), F.xxhash64(body).alias("text_key"), body.alias("text"))
-
-
-def _order_id() -> Column:
-    return F.coalesce(F.col("doc_id").cast("bigint"), F.lit(2**63 - 1)).alias("doc_id")
+def _identity() -> list[Column]:
+    """doc_id and text_key of a row; those without a doc_id come last."""
+    key = F.shiftrightunsigned(F.xxhash64(F.coalesce("text", F.lit(""))), 40)
+    return [F.coalesce(F.col("doc_id").cast("bigint"), F.lit(2**63 - 1)).alias("doc_id"), key.alias("text_key")]
 
 
 def _first_pass(texts: DataFrame) -> DataFrame:
@@ -176,7 +174,11 @@ def _first_pass(texts: DataFrame) -> DataFrame:
 
 
 def _next_pass(texts: DataFrame, wanted: list) -> DataFrame:
-    """Runs after len(wanted) passes, whose digits pass one filter each."""
+    """Runs by digit and stretch after len(wanted) passes: first_id and
+    first_place of the first, and repeats, all others.
+
+    Tasks have settled their own lots, so even a very common stretch comes
+    into its group once for each lot only."""
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
         for batch in batches:
@@ -184,21 +186,33 @@ def _next_pass(texts: DataFrame, wanted: list) -> DataFrame:
             for at, data, offsets in text_chunks(batch.column(2), _CHUNK_BYTES):
                 found = Runs(data, offsets)
                 found.keep(passes(wanted[0].value, found.digit))
-                for length, bitmap in zip(RUN_LENGTHS, wanted[1:]):
-                    found.keep(passes(bitmap.value, found.digit))
+                for length, (digits, firsts) in zip(RUN_LENGTHS, (w.value for w in wanted[1:])):
+                    found.keep(passes(digits, found.digit))
+                    place = (keys[at + found.text] << 32) + found.start - offsets[found.text]
+                    found.keep(passes(firsts, found.stretches() ^ (ids[at + found.text] ^ place).view(np.uint64)))
                     found.cut(length)
-                yield [found.digit, found.stretches(), ids[at + found.text], keys[at + found.text], found.start - offsets[found.text], found.n]
-
-    return texts.mapInArrow(lambda batches: _settled(runs(batches)), PLACES)
-
-
-def _repeated(places: DataFrame) -> DataFrame:
-    """Places with an equal earlier one. Tasks have settled their own lots, so
-    even a very common string comes here once for each lot only."""
-    place = F.struct("doc_id", "text_key", "start", "n")
-    equal = places.where("not repeated").groupBy("digit", "rest").agg(F.sort_array(F.collect_set(place)).alias("places")).where("size(places) > 1")
-    across = equal.select(F.explode(F.slice("places", 2, F.size("places"))).alias("p")).select("p.*")
-    return places.where("repeated").select("doc_id", "text_key", "start", "n").unionAll(across)
+                place = (keys[at + found.text] << 32) + found.start - offsets[found.text]
+                yield [found.digit, found.stretches(), ids[at + found.text], place, found.n]
+
+    places = texts.mapInArrow(lambda batches: _settled(runs(batches)), PLACES)
+    equal = places.groupBy("digit", "rest", "repeated").agg(F.sort_array(F.collect_set(F.struct("doc_id", "place", "n"))).alias("places"))
+    first = F.when(~F.col("repeated"), F.col("places")[0])
+    return equal.select(
+        F.when(~F.col("repeated"), F.col("digit")).alias("digit"),
+        "rest",
+        first.doc_id.alias("first_id"),
+        first.place.alias("first_place"),
+        F.when(F.col("repeated"), F.col("places")).when(F.size("places") > 1, F.slice("places", 2, F.size("places"))).alias("repeats"),
+    )
+
+
+def _still_open(runs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Filters for the digits that have several stretches, and for the first
+    run of each stretch: the others are repeats already."""
+    found = runs.where("digit is not null")
+    several = found.groupBy("digit").agg(F.min("rest").alias("a"), F.max("rest").alias("b")).where("a <> b")
+    firsts = found.select(F.col("rest").bitwiseXOR(F.col("first_id").bitwiseXOR(F.col("first_place"))).alias("first"))
+    return bit_filter(several, "digit"), bit_filter(firsts, "first")
 
 
 def _cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
@@ -233,17 +247,17 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     names are replaced.
     """
     spark = docs.sparkSession
-    texts = _identified(docs)
-    wanted = [spark.sparkContext.broadcast(bit_filter(_first_pass(texts), "digit"))]
-    found = []
-    for _ in range(1 + len(RUN_LENGTHS)):
+    texts = docs.select(*_identity(), F.coalesce("text", F.lit("")).alias("text"))
+    wanted, found = [spark.sparkContext.broadcast(bit_filter(_first_pass(texts), "digit"))], []
+    for length in (None, *RUN_LENGTHS):
         found.append(stage(_next_pass(texts, list(wanted)), "repeated-runs"))
-        stretches = found[-1].where("not repeated").groupBy("digit").agg(F.min("rest").alias("a"), F.max("rest").alias("b"))
-        wanted.append(spark.sparkContext.broadcast(bit_filter(stretches.where("a <> b"), "digit")))
-    ranges = reduce(DataFrame.unionAll, map(_repeated, found)).groupBy("doc_id", "text_key")
-    ranges = ranges.agg(F.collect_list(F.struct("start", "n")).alias("ranges"))
-
-    row = docs.select(F.struct(*docs.columns).alias("row"), _order_id(), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"))
+        if length != RUN_LENGTHS[-1]:
+            wanted.append(spark.sparkContext.broadcast(_still_open(found[-1])))
+    repeats = reduce(DataFrame.unionAll, (f.select(F.explode("repeats").alias("r")) for f in found))
+    ranges = repeats.groupBy("r.doc_id", F.shiftright("r.place", 32).alias("text_key")).agg(
+        F.collect_list(F.struct(F.col("r.place").bitwiseAND(F.lit(_POSITION)).alias("start"), "r.n")).alias("ranges")
+    )
+    row = docs.select(F.struct(*docs.columns).alias("row"), *_identity())
     cut = F.arrow_udf(_cut, "struct<kept: binary, n_bytes: bigint, n_removed: bigint, n_spans: bigint>")
     own = [F.col(f"row.{c}") for c in docs.columns if c not in ("kept", "n_bytes", "n_removed", "n_spans")]
     return row.join(ranges, ["doc_id", "text_key"], "left").select("row", cut(F.coalesce("row.text", F.lit("")), "ranges").alias("cut")).select(*own, "cut.*")
