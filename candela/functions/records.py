@@ -37,6 +37,24 @@ def _kind_ok(field: str, kind: Column) -> Column:
     return kind.isin(*_NUMBER) | kind.startswith("DECIMAL(")
 
 
+def payload_kind_ok(doc: Column, field: str) -> Column:
+    """True when a trade field of a parsed object has its declared type."""
+    return _kind_ok(field, _json_kind(doc, field))
+
+
+def parse_object(text: Column) -> Column:
+    """A JSON object as a VARIANT; null unless the whole text is one.
+
+    Spark's parser stops at the end of the first value. Inside brackets, text
+    after the object breaks the array or adds to it. Only a text with a bracket
+    of its own behind an object could close ours; it must parse in braces too.
+    """
+    inside = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    one = F.variant_get(inside, "$[1]", "variant").isNull()
+    closed = ~text.rlike(r"\}\s*\]") | F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    return F.when(text.rlike(r"\A\s*\{") & one & closed, F.variant_get(inside, "$[0]", "variant"))
+
+
 def with_payload(records, value_col: str = "value"):
     """Add ``_text``, ``_utf8``, ``_doc`` (the parsed VARIANT) and the
     per-field JSON kinds ``_k_<field>``.
@@ -52,7 +70,7 @@ def with_payload(records, value_col: str = "value"):
         "*",
         text.alias("_text"),
         F.is_valid_utf8(text).alias("_utf8"),
-        F.explode(F.array(F.try_parse_json(text))).alias("_doc"),
+        F.explode(F.array(parse_object(text))).alias("_doc"),
     )
     return out.select("*", *[_json_kind(F.col("_doc"), f).alias(f"_k_{f}") for f in PAYLOAD_FIELDS])
 
@@ -100,16 +118,12 @@ def outcome(value_col: str = "value") -> Column:
     """
     value = F.col(value_col)
     doc = F.col("_doc")
-    # A parsed document is an object when its text opens with '{'; it must
-    # also close with '}', as the parser stops at the end of the first value
-    # and would accept trailing text.
-    is_object = F.col("_text").rlike(r"^\s*\{") & F.col("_text").rlike(r"\}\s*$")
     types_ok = F.lit(True)
     for field in PAYLOAD_FIELDS:
         types_ok = types_ok & _field_ok(field)
     return (
         F.when(value.isNull() | (F.octet_length(value) == 0), F.lit("empty"))
-        .when(~F.col("_utf8") | doc.isNull() | ~is_object | ~types_ok, F.lit("malformed"))
+        .when(~F.col("_utf8") | doc.isNull() | ~types_ok, F.lit("malformed"))
         .when(F.col("symbol").isNull() | F.col("trade_id").isNull(), F.lit("missing_field"))
         .when(F.col("exchange_instant").isNull(), F.lit("bad_time"))
         .otherwise(F.lit("ok"))

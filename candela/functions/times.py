@@ -13,12 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from candela.session import LOCAL_TZ
-
 # Accepted text: date, 'T' or space, time of day with seconds, up to six
 # fraction digits, then 'Z', a +hh:mm / -hh:mm offset, or nothing (UTC).
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
+_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})\z"
 
 
 def parse_instant(text: Column) -> Column:
@@ -31,14 +29,15 @@ def parse_instant(text: Column) -> Column:
     return F.when(text.rlike(ISO_INSTANT), zoned.try_cast("timestamp"))
 
 
-def to_wall_clock(instant: Column, tz: str = LOCAL_TZ) -> Column:
-    """The local wall clock of an instant, typed as a timestamp."""
-    return F.from_utc_timestamp(instant, tz)
+def to_wall_clock(instant: Column) -> Column:
+    """The venue's wall clock of an instant, typed as a timestamp: seven hours
+    ahead at all times, also before the zone had its present offset."""
+    return instant + F.make_dt_interval(hours=F.lit(7))
 
 
-def wall_clock_to_instant(wall: Column, tz: str = LOCAL_TZ) -> Column:
+def wall_clock_to_instant(wall: Column) -> Column:
     """Inverse of :func:`to_wall_clock`."""
-    return F.to_utc_timestamp(wall, tz)
+    return wall - F.make_dt_interval(hours=F.lit(7))
 
 
 def hour_key(wall: Column) -> Column:

@@ -86,30 +86,27 @@ def order_pairs(df: DataFrame) -> DataFrame:
     )
 
 
-# The pair alignment as a parameterised statement with two CTEs over a view
-# named ``trades``; symbols are bound as :left_symbol and :right_symbol.
+# The pair alignment for users who write SQL, over a view named ``trades``:
+# the highest price of either symbol in each second, then the seconds that
+# have both.
 ALIGN_PAIR_SQL = """
-WITH eth AS (
-    SELECT date_trunc('second', exchange_time_ts) AS second_ts, MAX(price) AS eth_price_max
+WITH quotes AS (
+    SELECT symbol, price, date_trunc('second', exchange_time_ts) AS second_ts
     FROM trades
-    WHERE symbol = :left_symbol AND exchange_time_ts IS NOT NULL
-    GROUP BY date_trunc('second', exchange_time_ts)
+    WHERE symbol IN (:left_symbol, :right_symbol) AND exchange_time_ts IS NOT NULL
 ),
-btc AS (
-    SELECT date_trunc('second', exchange_time_ts) AS second_ts, MAX(price) AS btc_price_max
-    FROM trades
-    WHERE symbol = :right_symbol AND exchange_time_ts IS NOT NULL
-    GROUP BY date_trunc('second', exchange_time_ts)
+highs AS (
+    SELECT second_ts, symbol, max(price) AS high FROM quotes GROUP BY second_ts, symbol
 )
 SELECT
-    e.second_ts,
-    dayofmonth(e.second_ts) AS exchange_day,
-    hour(e.second_ts) AS exchange_hour,
-    minute(e.second_ts) AS exchange_minute,
-    second(e.second_ts) AS exchange_second,
-    e.eth_price_max,
-    b.btc_price_max
-FROM eth e
-INNER JOIN btc b ON e.second_ts = b.second_ts
-ORDER BY exchange_day ASC, exchange_hour DESC, exchange_minute DESC, exchange_second DESC
+    second_ts,
+    day(second_ts) AS exchange_day,
+    hour(second_ts) AS exchange_hour,
+    minute(second_ts) AS exchange_minute,
+    second(second_ts) AS exchange_second,
+    one.high AS eth_price_max,
+    other.high AS btc_price_max
+FROM highs AS one JOIN highs AS other USING (second_ts)
+WHERE one.symbol = :left_symbol AND other.symbol = :right_symbol
+ORDER BY exchange_day, exchange_hour DESC, exchange_minute DESC, exchange_second DESC
 """

@@ -59,6 +59,16 @@ def files_per_hour(spark: SparkSession, path: str) -> DataFrame:
     return list_files(spark, path).groupBy("hour_id").agg(F.count(F.lit(1)).alias("files"))
 
 
+def _in_files_of(rows: DataFrame, hours: dict[str, tuple[int, int]], target_file_bytes: int) -> DataFrame:
+    """Deal rows so that each hour is written in as many files as its bytes
+    need at the target size, whatever the scan's splits and the session's
+    settings are."""
+    files = {hour: -(-size // target_file_bytes) for hour, (_, size) in hours.items()}
+    pairs = [F.lit(x) for hour_files in files.items() for x in hour_files]
+    share = F.pmod(F.xxhash64("partition", "offset"), F.create_map(*pairs)[F.col("hour_id")])
+    return rows.repartition(sum(files.values()), "hour_id", share)
+
+
 def compact(
     spark: SparkSession,
     path: str,
@@ -70,42 +80,38 @@ def compact(
     files_after`` for every hour partition.
 
     Hours are chosen from the file listing (``hour_id`` below the current
-    one, not null, at least ``min_input_files`` files under the target
-    size). Their rows are first written to a staging folder in the shared
-    directory, which cuts the lineage to the files about to be replaced;
-    then only those hours are overwritten (dynamic partition overwrite). A
-    rebalance on ``hour_id`` lets adaptive execution split a hot hour into
-    several target-sized files instead of one huge task. Run it between
-    ingest batches: it is not atomic across hours.
+    one, not null, at least ``min_input_files`` files under the target size).
+    Their rows are first written to a staging folder in the shared directory,
+    which cuts the lineage to the files about to be replaced. An hour that got
+    new files meanwhile stays as it is until the next run; the others are
+    overwritten (dynamic partition overwrite) with as many files as their size
+    needs. Publishing takes one short job, in which nothing may append to
+    these hours.
     """
     inventory = list_files(spark, path).withColumn("record_count", F.lit(0).cast("bigint"))
     # Saved before any file changes: the counts must describe the old layout.
     before = inventory.groupBy("hour_id").agg(F.count(F.lit(1)).alias("files_before"))
     before = before.checkpoint(eager=True)
+    plan = compaction_plan(inventory, before_hour_id, target_file_bytes, min_input_files).select("hour_id")
+    sizes = inventory.join(plan, "hour_id", "left_semi").groupBy("hour_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("file_size_in_bytes").alias("bytes")
+    )
     # One row per chosen hour: bounded by the number of hour partitions.
-    hours = [
-        r.hour_id
-        for r in compaction_plan(inventory, before_hour_id, target_file_bytes, min_input_files)
-        .select("hour_id")
-        .collect()
-    ]
-    if hours:
-        rows = read_trades(spark, path).where(F.col("hour_id").isin(hours))
+    chosen = {r.hour_id: (r.n, r.bytes) for r in sizes.collect()}
+    if chosen:
         stage = run_dir(spark, "compaction-stage")
-        advisory = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-        previous = spark.conf.get(advisory)
-        spark.conf.set(advisory, str(target_file_bytes))
-        try:
-            rows.hint("rebalance", "hour_id").write.mode("overwrite").partitionBy("hour_id").parquet(stage)
-        finally:
-            spark.conf.set(advisory, previous)
-        staged = read_trades(spark, stage)
-        (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("hour_id")
-            .parquet(path)
+        _in_files_of(read_trades(spark, path).where(F.col("hour_id").isin(list(chosen))), chosen, target_file_bytes).write.partitionBy(
+            "hour_id"
+        ).parquet(stage)
+        now = list_files(spark, path).where(F.col("hour_id").isin(list(chosen))).groupBy("hour_id").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("file_size_in_bytes").alias("bytes")
         )
+        unchanged = {r.hour_id: chosen[r.hour_id] for r in now.collect() if chosen[r.hour_id] == (r.n, r.bytes)}
+        staged = read_trades(spark, stage).where(F.col("hour_id").isin(list(unchanged)))
+        if unchanged:
+            _in_files_of(staged, unchanged, target_file_bytes).write.mode("overwrite").option(
+                "partitionOverwriteMode", "dynamic"
+            ).partitionBy("hour_id").parquet(path)
     after = files_per_hour(spark, path).withColumnRenamed("files", "files_after")
     report = before.join(after, before["hour_id"].eqNullSafe(after["hour_id"]), "full").select(
         F.coalesce(before["hour_id"], after["hour_id"]).alias("hour_id"),

@@ -19,15 +19,24 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     """Set the settings the library relies on; safe to call repeatedly."""
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # JSON objects may repeat a field name; the last value counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in any store that Spark reads."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(location)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Folder shared by all executors for job outputs and stream checkpoints.
 
     Taken from the session's checkpoint directory (``spark.checkpoint.dir`` or
-    ``SparkContext.setCheckpointDir``). Only when none is configured, as in a
-    local test session, a fresh local folder is created and registered.
+    ``SparkContext.setCheckpointDir``). When none is configured, a session in
+    one local process gets a fresh local folder; a cluster must name one that
+    all its machines see.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -36,6 +45,8 @@ def shared_dir(spark: SparkSession) -> str:
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
+    elif not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
     else:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="candela-"))
     return sc.getCheckpointDir()

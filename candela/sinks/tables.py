@@ -51,7 +51,7 @@ def append_trades(
         register_hours(spark, name, rows, hours)
 
 
-def register_hours(spark: SparkSession, name: str, rows: DataFrame, hours: list | None = None) -> None:
+def register_hours(spark: SparkSession, name: str, rows: DataFrame | None, hours: list | None = None) -> None:
     """Make the hours just written visible through the catalog. Only the
     touched hours are added (one row per hour: a bounded list); a full
     partition scan of the table happens only for the null partition."""
@@ -78,7 +78,8 @@ def rebuild_table(
     if name:
         rows.writeTo(name).using(fmt).partitionedBy(F.col("hour_id")).createOrReplace()
         return
-    rows.write.format(fmt).mode("overwrite").partitionBy("hour_id").save(path)
+    # Static whatever the session says: hours without new rows go too.
+    rows.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("hour_id").save(path)
 
 
 def copy_table(
@@ -94,9 +95,9 @@ def copy_table(
     rows = read_trades(spark, source, fmt)
     if partition_by:
         # Clustered by the partition column so each task writes few hours.
-        rows.hint("rebalance", partition_by).write.format(fmt).mode("overwrite").partitionBy(
-            partition_by
-        ).save(target)
+        rows.hint("rebalance", partition_by).write.format(fmt).mode("overwrite").option(
+            "partitionOverwriteMode", "static"
+        ).partitionBy(partition_by).save(target)
     else:
         rows.write.format(fmt).mode("overwrite").save(target)
 

@@ -21,6 +21,9 @@ class IngestSettings:
     bootstrap_servers: str = ""
     starting_offsets: str = "earliest"  # "earliest", "latest" or Kafka offsets JSON
     file_glob: str = ""
+    max_offsets_per_trigger: int = 0  # Kafka records per micro-batch; 0: no limit
+    max_files_per_trigger: int = 0  # envelope files per micro-batch; 0: no limit
+    min_partitions: int = 0  # tasks for a Kafka micro-batch; 0: one per log partition
     trigger: str = "30 seconds"
     target: str = ""
     checkpoint: str = ""
@@ -32,7 +35,7 @@ class IngestSettings:
         for field in dataclasses.fields(cls):
             value = spark.conf.get(PREFIX + field.name, None)
             if value is not None:
-                values[field.name] = value
+                values[field.name] = int(value) if field.type == "int" else value
         values.update(overrides)
         return cls(**values)
 
