@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candela.llm.hashing import mix, sequence_hashes, shingle_sets, text_chunks, word_hashes
+from candela.llm.staging import text_session
 
 SHINGLE_WORDS = 5
 LEAST_CONTAINMENT = 0.8
@@ -110,7 +111,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     give repeated results. The benchmark is searched for in blocks of bounded
     size, each in one pass over the documents without a shuffle.
     """
-    spark = docs.sparkSession
+    spark = text_session(docs)
     items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), F.lower("text").alias("text"))
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + total // BLOCK_BYTES

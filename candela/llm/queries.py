@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from candela.llm import decontamination, packing, pages, quality, repeats, similarity, toxicity, warc
 from candela.llm.bpe import Tokenizer
+from candela.llm.staging import text_session
 from candela.sources.tables import read_table
 
 #: The first id that the rank files leave free.
@@ -31,6 +32,7 @@ def tokenize_round_trip(spark: SparkSession, tables_dir: str, rank_file: str | N
     """Token count and digests of the ids and of the decoded bytes, per document."""
     bpe = Tokenizer(spark, rank_file or default_rank_file())
     docs = read_table(spark, tables_dir, "documents")
+    text_session(docs)
     ids = docs.select("doc_id", bpe.encode(F.col("text")).alias("ids"))
     return ids.select("doc_id", "ids", bpe.decode(F.col("ids")).alias("decoded")).select(
         "doc_id",
@@ -44,6 +46,7 @@ def pack_documents(spark: SparkSession, tables_dir: str, length: int = 2048, ran
     """Every document's token ids in rows of equal length."""
     bpe = Tokenizer(spark, rank_file or default_rank_file())
     docs = read_table(spark, tables_dir, "documents")
+    text_session(docs)
     return packing.pack(docs.select("doc_id", bpe.encode(F.col("text")).alias("ids")), length, pad=END_OF_TEXT)
 
 

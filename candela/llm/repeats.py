@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from candela.llm.filters import bit_filter, passes
 from candela.llm.hashing import Substrings, mix, text_chunks
-from candela.llm.staging import stage
+from candela.llm.staging import stage, text_session
 
 REPEAT_BYTES = 100
 DIGIT_BYTES = 32
@@ -38,7 +38,7 @@ _DIGITS = REPEAT_BYTES - DIGIT_BYTES + 1
 _CHUNK_BYTES = 1 << 18
 
 #: Places that a task compares with each other before it passes them on.
-HELD_PLACES = 1 << 20
+HELD_PLACES = 1 << 18
 
 #: Lengths of runs in the passes after the second.
 RUN_LENGTHS = (8, 1)
@@ -246,13 +246,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     by hash, rows without a doc_id come last. Columns of docs with the added
     names are replaced.
     """
-    spark = docs.sparkSession
+    spark = text_session(docs)
     texts = docs.select(*_identity(), F.coalesce("text", F.lit("")).alias("text"))
     wanted, found = [spark.sparkContext.broadcast(bit_filter(_first_pass(texts), "digit"))], []
     for length in (None, *RUN_LENGTHS):
         found.append(stage(_next_pass(texts, list(wanted)), "repeated-runs"))
         if length != RUN_LENGTHS[-1]:
             wanted.append(spark.sparkContext.broadcast(_still_open(found[-1])))
+    for filters in wanted:  # what they were for is written
+        filters.unpersist()
     repeats = reduce(DataFrame.unionAll, (f.select(F.explode("repeats").alias("r")) for f in found))
     ranges = repeats.groupBy("r.doc_id", F.shiftright("r.place", 32).alias("text_key")).agg(
         F.collect_list(F.struct(F.col("r.place").bitwiseAND(F.lit(_POSITION)).alias("start"), "r.n")).alias("ranges")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from candela.llm.components import connected_components
 from candela.llm.filters import bit_filter, passes
 from candela.llm.hashing import mix, shingle_sets, text_chunks
-from candela.llm.staging import stage
+from candela.llm.staging import stage, text_session
 
 SHINGLE_WORDS = 5
 LEAST_PERCENT = 80
@@ -167,7 +167,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     own included. Texts without words link with nothing, rows without a doc_id
     give none to their component. Other columns are ignored.
     """
-    spark = docs.sparkSession
+    spark = text_session(docs)
     table = stage(shingle_table(docs), "shingles")
     sets = table.where("n_shingles > 0")
     frequent = spark.sparkContext.broadcast(_frequent_shingles(sets))
@@ -176,6 +176,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     # All classes with a common prefix shingle stand in the group of the least.
     prefixes = stage(_prefixes(sets, frequent, wanted).select("shingle", "set_key"), "prefixes")
+    frequent.unpersist()
+    wanted.unpersist()
     least = prefixes.groupBy("shingle").agg(F.min("set_key").alias("group"), F.max("set_key").alias("b")).where("group <> b").drop("b")
     groups = stage(prefixes.join(least, "shingle").select("group", "set_key").distinct(), "groups")
     blocks = groups.groupBy("group").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("n"))
@@ -193,6 +195,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     kept = kept.groupBy("set_key").agg(F.first("shingles").alias("shingles"))
     links = members.join(kept, "set_key").groupBy("group", "i", "j").applyInArrow(_compare_blocks, "a bigint, b bigint")
     components = connected_components(links).withColumnRenamed("node", "set_key")
+    grouped.unpersist()
 
     rows = table.select("doc_id", "n_shingles", "set_key").join(components, "set_key", "left")
     rows = rows.withColumn("component", F.coalesce("component", "set_key"))

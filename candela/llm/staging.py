@@ -2,11 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from candela.session import run_dir
 
 
+#: Rows that a Python worker gets at once. Texts of a few kilobytes make
+#: batches of a few megabytes, and long ones still fit.
+BATCH_ROWS = "1000"
+
+
+def text_session(df: DataFrame) -> SparkSession:
+    """The session of a table of texts, set to hand its rows to Python in
+    small batches. The setting stays: plans read it when they run."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    return df.sparkSession
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write a table to the shared folder and read it back.
 

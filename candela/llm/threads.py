@@ -46,7 +46,7 @@ def parse_quotes(messages: DataFrame) -> DataFrame:
     return levels.select(
         "message_id",
         "role",
-        F.trim("level_0").alias("body"),
+        F.regexp_replace("level_0", r"\A\s+|\s+\z", "").alias("body"),
         _key(F.col("level_0"), F.col("level_1")).alias("own_in_context"),
         _key(F.col("level_0")).alias("own"),
         _key(F.col("level_1"), F.col("level_2")).alias("quoted_in_context"),

@@ -15,7 +15,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candela.llm.staging import stage
+from candela.llm.staging import stage, text_session
 
 #: Common English insults, known before any label is seen.
 INSULTS = (
@@ -150,6 +150,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_documents: int = MOST_
     the rest the calibration, so each part sees how the one before it does on
     texts that are new to it. Raises ValueError if a part has one class only.
     """
+    text_session(docs)
     chosen = (
         labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_documents)

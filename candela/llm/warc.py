@@ -21,10 +21,10 @@ from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candela.llm.staging import stage
+from candela.llm.staging import stage, text_session
 from candela.session import run_dir
 
 READ_BYTES = 1 << 20
@@ -245,7 +245,7 @@ def read_archives(normalised: DataFrame) -> DataFrame:
 def archive_pages(pages: DataFrame) -> DataFrame:
     """Write pages (page_id, url, html) as archives in the shared folder,
     normalise them and return the normalised files."""
-    spark: SparkSession = pages.sparkSession
+    spark = text_session(pages)
     written = stage(write_archives(mark_revisits(pages), run_dir(spark, "warc-streams")), "warc-stream-list")
     spread = written.repartition(max(1, written.count()))
     return stage(normalise_archives(spread, run_dir(spark, "warc")), "warc-list")
