@@ -42,17 +42,27 @@ def payload_kind_ok(doc: Column, field: str) -> Column:
     return _kind_ok(field, _json_kind(doc, field))
 
 
-def parse_object(text: Column) -> Column:
-    """A JSON object as a VARIANT; null unless the whole text is one.
+#: Follows a text in the array that it is parsed in.
+_END = "\u241e end of text"
 
-    Spark's parser stops at the end of the first value. Inside brackets, text
-    after the object breaks the array or adds to it. Only a text with a bracket
-    of its own behind an object could close ours; it must parse in braces too.
+
+def parse_object(rows, text: Column):
+    """Add ``_doc``: the JSON object that a text is, as a VARIANT; null unless
+    the whole text is one object.
+
+    Spark's parser stops at the end of the first value. So the text is parsed
+    as the first element of an array with a known second one, which whatever
+    follows the object would displace. One-element explodes materialise both
+    steps once per row. As plain projections, Catalyst would inline the parse
+    into every field expression and into filters pushed below it, parsing each
+    value ~20 times.
     """
-    inside = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    one = F.variant_get(inside, "$[1]", "variant").isNull()
-    closed = ~text.rlike(r"\}\s*\]") | F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
-    return F.when(text.rlike(r"\A\s*\{") & one & closed, F.variant_get(inside, "$[0]", "variant"))
+    array = F.concat(F.lit("["), text, F.lit(f', "{_END}"]'))
+    opened = F.when(text.rlike(r"\A\s*\{"), array)
+    parsed = rows.select("*", F.explode(F.array(F.try_parse_json(opened))).alias("_array"))
+    whole = F.try_variant_get("_array", "$[1]", "string") == _END
+    first = F.when(whole, F.variant_get("_array", "$[0]", "variant"))
+    return parsed.select("*", F.explode(F.array(first)).alias("_doc")).drop("_array")
 
 
 def with_payload(records, value_col: str = "value"):
@@ -63,15 +73,7 @@ def with_payload(records, value_col: str = "value"):
     with an underscore and are dropped by the callers.
     """
     text = F.col(value_col).cast("string")
-    # A one-element explode materialises the parsed document once per record.
-    # As a plain projection, Catalyst would inline the parse into every field
-    # expression and into filters pushed below it, parsing each value ~20 times.
-    out = records.select(
-        "*",
-        text.alias("_text"),
-        F.is_valid_utf8(text).alias("_utf8"),
-        F.explode(F.array(parse_object(text))).alias("_doc"),
-    )
+    out = parse_object(records.select("*", text.alias("_text"), F.is_valid_utf8(text).alias("_utf8")), F.col("_text"))
     return out.select("*", *[_json_kind(F.col("_doc"), f).alias(f"_k_{f}") for f in PAYLOAD_FIELDS])
 
 

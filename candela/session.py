@@ -24,10 +24,21 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def _store(spark: SparkSession, path: str):
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists in any store that Spark reads."""
-    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(location)
+    store, location = _store(spark, path)
+    return store.exists(location)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a file rather than a folder or nothing."""
+    store, location = _store(spark, path)
+    return store.exists(location) and store.getFileStatus(location).isFile()
 
 
 def shared_dir(spark: SparkSession) -> str:
