@@ -31,6 +31,12 @@ MOST_FREQUENT = 1 << 20
 #: Sets that are compared with each other at once, per side.
 BLOCK_SETS = 512
 
+#: Bytes of texts whose shingles a task forms at once; it takes 80 times as much.
+CHUNK_BYTES = 1 << 17
+
+#: Shingles that a task counts, or compares between sets, at once.
+HELD_SHINGLES = 1 << 20
+
 #: Bytes that are kept of each 64-bit shingle hash. Two sets of 20,000
 #: shingles get a common one by chance once in 700,000 comparisons.
 KEPT_BYTES = 6
@@ -53,7 +59,7 @@ def shingle_table(docs: DataFrame) -> DataFrame:
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, data, offsets in text_chunks(batch.column(1)):
+            for first, data, offsets in text_chunks(batch.column(1), CHUNK_BYTES):
                 sets = shingle_sets(data, offsets, SHINGLE_WORDS)
                 keys = [int(mix(np.array([(s * (s >> np.uint64(31) | np.uint64(1))).sum() + np.uint64(len(s))], np.uint64))[0]) for s in sets]
                 yield pa.RecordBatch.from_arrays(
@@ -79,11 +85,24 @@ def _frequent_shingles(sets: DataFrame) -> np.ndarray:
     """Shingles that stand in several texts of a task, the most frequent
     first to be counted, ascending."""
 
+    def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        """Prefixes with a margin, HELD_SHINGLES or a few more at a time."""
+        held, n = [], 0
+        for data in (d.as_py() for b in batches for d in b.column(0)):
+            length = _prefix_length(len(data) // KEPT_BYTES) * 5 // 4
+            held.append(_unpacked(data[:length * KEPT_BYTES]))
+            n += length
+            if n >= HELD_SHINGLES:
+                yield np.concatenate(held)
+                held, n = [], 0
+        if held:
+            yield np.concatenate(held)
+
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        heads = [s[:_prefix_length(len(s)) * 5 // 4] for b in batches for s in map(_unpacked, b.column(0).to_pylist()) if len(s)]
-        shingles, counts = np.unique(np.concatenate(heads or [np.zeros(0, np.uint64)]), return_counts=True)
-        often = counts > 1
-        yield pa.RecordBatch.from_arrays([pa.array(shingles[often].view(np.int64)), pa.array(counts[often])], names=["shingle", "n"])
+        for lot in heads(batches):
+            shingles, counts = np.unique(lot, return_counts=True)
+            often = counts > 1
+            yield pa.RecordBatch.from_arrays([pa.array(shingles[often].view(np.int64)), pa.array(counts[often])], names=["shingle", "n"])
 
     counted = sets.select("shingles").mapInArrow(repeated, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
     top = counted.where("n > 4").orderBy(F.desc("n"), "shingle").limit(MOST_FREQUENT)
@@ -121,11 +140,9 @@ def _prefixes(sets: DataFrame, frequent, wanted=None) -> DataFrame:
     return sets.select("set_key", "shingles").mapInArrow(cut, "shingle bigint, spread bigint, set_key bigint")
 
 
-def similar_links(keys: list[int], sets: list[np.ndarray]) -> list[tuple[int, int]]:
-    """Links that connect those of the given sets that are similar, directly
-    or through others: at most one less than there are sets."""
-    sizes = np.array([len(s) for s in sets])
-    owners = np.repeat(np.arange(len(sets)), sizes)
+def _count_common(sets: list[np.ndarray], common: np.ndarray, width: int = 2048) -> None:
+    """Add the number of shingles that each two sets share to common."""
+    owners = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     _, shingle, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = counts > 1
     column = np.cumsum(shared) - 1
@@ -133,12 +150,24 @@ def similar_links(keys: list[int], sets: list[np.ndarray]) -> list[tuple[int, in
     owners, shingle = owners[inside], column[shingle[inside]]
     order = np.argsort(shingle, kind="stable")
     owners, shingle = owners[order], shingle[order]
-    common, width = np.zeros((len(sets), len(sets)), np.float32), 8192
     for first in range(0, int(shared.sum()), width):
         a, b = np.searchsorted(shingle, [first, first + width])
         holds = np.zeros((len(sets), width), np.float32)
         holds[owners[a:b], shingle[a:b] - first] = 1
         common += holds @ holds.T
+
+
+def similar_links(keys: list[int], sets: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Links that connect those of the given sets that are similar, directly
+    or through others: at most one less than there are sets."""
+    sizes = np.array([len(s) for s in sets])
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    # Sets of long texts are compared by one range of hashes after the other.
+    ranges = 1 + int(sizes.sum()) // HELD_SHINGLES
+    edges = np.array([(i << 8 * KEPT_BYTES) // ranges for i in range(ranges + 1)], np.uint64)
+    cuts = np.array([np.searchsorted(s, edges) for s in sets])
+    for low, high in zip(cuts.T[:-1], cuts.T[1:]):
+        _count_common([s[a:b] for s, a, b in zip(sets, low, high)], common)
     similar = 100 * common >= LEAST_PERCENT * (sizes[:, None] + sizes[None, :] - common)
     links, left = [], np.ones(len(sets), bool)
     for start in range(len(sets)):
