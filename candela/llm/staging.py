@@ -14,8 +14,11 @@ BATCH_ROWS = "1000"
 
 def text_session(df: DataFrame) -> SparkSession:
     """The session of a table of texts, set to hand its rows to Python in
-    small batches. The setting stays: plans read it when they run."""
+    small batches and to drop a query's shuffle files when it ends. Steps read
+    what earlier ones wrote, so only a query that runs twice shuffles again.
+    The settings stay: plans read them when they run."""
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    df.sparkSession.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
     return df.sparkSession
 
 
