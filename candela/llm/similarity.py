@@ -9,6 +9,7 @@ compared, in blocks of bounded size.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -77,6 +78,12 @@ def shingle_table(docs: DataFrame) -> DataFrame:
     )
 
 
+def _size_class(n: int) -> int:
+    """Similar sets are in the same class or in neighbouring ones: their sizes
+    differ by a quarter at most, and classes are a little wider than that."""
+    return int(math.log(n, 1.26))
+
+
 def _prefix_length(n: int) -> int:
     return n - (n * LEAST_PERCENT + 99) // 100 + 1
 
@@ -110,18 +117,19 @@ def _frequent_shingles(sets: DataFrame) -> np.ndarray:
 
 
 def _prefixes(sets: DataFrame, frequent, wanted=None) -> DataFrame:
-    """shingle and set_key of the prefixes, once for each task and set;
+    """shingle, set_key and size class of the prefixes, once for each task and set;
     wanted: a broadcast filter that the shingles must pass."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, seen = frequent.value, set()
         for batch in batches:
-            keys, parts = [], []
+            keys, sizes, parts = [], [], []
             for key, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 if not data or key in seen:
                     continue
                 seen.add(key)
                 s = _unpacked(data)
+                size = _size_class(len(s))
                 if len(last):
                     late = last[np.minimum(np.searchsorted(last, s), len(last) - 1)] == s
                     s = np.concatenate([s[~late], s[late]])[:_prefix_length(len(s))]
@@ -130,14 +138,15 @@ def _prefixes(sets: DataFrame, frequent, wanted=None) -> DataFrame:
                 if wanted is not None:
                     s = s[passes(wanted.value, mix(s))]
                 keys.append(np.full(len(s), key, np.int64))
+                sizes.append(np.full(len(s), size, np.int32))
                 parts.append(s)
             if parts:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(parts).view(np.int64)), pa.array(mix(np.concatenate(parts)).view(np.int64)), pa.array(np.concatenate(keys))],
-                    names=["shingle", "spread", "set_key"],
+                    [pa.array(np.concatenate(parts).view(np.int64)), pa.array(mix(np.concatenate(parts)).view(np.int64)), pa.array(np.concatenate(keys)), pa.array(np.concatenate(sizes))],
+                    names=["shingle", "spread", "set_key", "size"],
                 )
 
-    return sets.select("set_key", "shingles").mapInArrow(cut, "shingle bigint, spread bigint, set_key bigint")
+    return sets.select("set_key", "shingles").mapInArrow(cut, "shingle bigint, spread bigint, set_key bigint, size int")
 
 
 def _count_common(sets: list[np.ndarray], common: np.ndarray, width: int = 2048) -> None:
@@ -203,12 +212,16 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     met = _prefixes(sets, frequent).groupBy("shingle", "spread").agg(F.min("set_key").alias("a"), F.max("set_key").alias("b")).where("a <> b")
     wanted = spark.sparkContext.broadcast(bit_filter(met, "spread"))
 
-    # All classes with a common prefix shingle stand in the group of the least.
-    prefixes = stage(_prefixes(sets, frequent, wanted).select("shingle", "set_key"), "prefixes")
+    # All classes of like size with a common prefix shingle stand in the group
+    # of the least. A level has two neighbouring size classes; one that has only
+    # the smaller is the level below again.
+    prefixes = stage(_prefixes(sets, frequent, wanted).select("shingle", "set_key", "size"), "prefixes")
     frequent.unpersist()
     wanted.unpersist()
-    least = prefixes.groupBy("shingle").agg(F.min("set_key").alias("group"), F.max("set_key").alias("b")).where("group <> b").drop("b")
-    groups = stage(prefixes.join(least, "shingle").select("group", "set_key").distinct(), "groups")
+    levels = prefixes.withColumn("level", F.explode(F.array(F.col("size"), F.col("size") + 1)))
+    least = levels.groupBy("shingle", "level").agg(F.min("set_key").alias("group"), F.max("set_key").alias("b"), F.max("size").alias("largest"))
+    least = least.where("group <> b and largest = level").select("shingle", "level", "group")
+    groups = stage(levels.join(least, ["shingle", "level"]).select("group", "set_key").distinct(), "groups")
     blocks = groups.groupBy("group").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("n"))
     own = F.pmod(F.xxhash64("set_key"), F.col("n")).cast("int")
     members = groups.join(blocks, "group").select("group", "set_key", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("other"))
