@@ -8,7 +8,7 @@ first message to a last one, without quotes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candela.llm.staging import stage
@@ -16,23 +16,32 @@ from candela.llm.staging import stage
 QUOTE_MARKS = r"^(?:[ \t]*>)+"
 ATTRIBUTION = r"^On .{1,200} wrote:\s*$"
 
+#: Ranges of message ids in which postings of a passage are looked up.
+ID_RANGES = 200
+
 
 def _passage(lines: Column, level: int) -> Column:
     """The lines at one quote level, as written, without their marks."""
     return F.array_join(F.transform(F.filter(lines, lambda x: x.level == level), lambda x: x.body), "\n")
 
 
-def _key(*passages: Column) -> Column:
-    """Hash of passages in lower case with white space folded; null if the
-    first has no words."""
-    folded = [F.trim(F.regexp_replace(F.lower(p), r"\s+", " ")) for p in passages]
-    return F.when(folded[0] != "", F.sha2(F.concat_ws("\n", *folded), 256))
+def _folded(text: Column) -> Column:
+    """Text in lower case with white space folded."""
+    return F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
+
+
+def _keys(passage: Column, answered: Column) -> Column:
+    """Hashes that a passage shares with its quotes: of its words, and of them
+    with the passage they answer. Null if it has no words."""
+    words = _folded(passage)
+    whole = [F.xxhash64(F.lit("whole"), words), F.xxhash64(F.lit("answer"), words, _folded(answered))]
+    return F.when(words != "", F.array(*whole))
 
 
 def parse_quotes(messages: DataFrame) -> DataFrame:
-    """message_id, role, body (own words) and the keys that link messages: of
-    the own words, with and without the passage they answer, and of the two
-    quoted passages in the same form. Null text is an empty message."""
+    """message_id, role, body (own words) and the keys that link messages: own,
+    of the own words, and quoted, of the passage they answer. Null text is an
+    empty message."""
     lines = F.transform(
         F.filter(F.split(F.coalesce("text", F.lit("")), "\r?\n"), lambda line: ~line.rlike(ATTRIBUTION)),
         lambda line: F.struct(
@@ -47,24 +56,59 @@ def parse_quotes(messages: DataFrame) -> DataFrame:
         "message_id",
         "role",
         F.regexp_replace("level_0", r"\A\s+|\s+\z", "").alias("body"),
-        _key(F.col("level_0"), F.col("level_1")).alias("own_in_context"),
-        _key(F.col("level_0")).alias("own"),
-        _key(F.col("level_1"), F.col("level_2")).alias("quoted_in_context"),
-        _key(F.col("level_1")).alias("quoted"),
+        _keys(F.col("level_0"), F.col("level_1")).alias("own"),
+        _keys(F.col("level_1"), F.col("level_2")).alias("quoted"),
+    )
+
+
+def latest_postings(parsed: DataFrame) -> DataFrame:
+    """message_id and found: for each quoted key the latest earlier message
+    that has it as its own.
+
+    Keys are looked up within ranges of message ids, and across them by the
+    latest posting of each range, so a passage that is posted very often is
+    spread over ID_RANGES groups."""
+    keys = parsed.select("message_id", "id_range", F.explode("own").alias("key"), F.lit(True).alias("posted")).unionAll(
+        parsed.select("message_id", "id_range", F.explode("quoted"), F.lit(False))
+    )
+    posting = F.max(F.when(F.col("posted"), F.col("message_id")))
+    in_range = Window.partitionBy("key", "id_range").orderBy("message_id").rangeBetween(Window.unboundedPreceding, -1)
+    ranges_before = Window.partitionBy("key").orderBy("id_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = keys.groupBy("key", "id_range").agg(posting.alias("last")).select(
+        "key", "id_range", F.max("last").over(ranges_before).alias("before")
     )
+    quotes = keys.withColumn("near", posting.over(in_range)).where(~F.col("posted"))
+    found = quotes.join(before.where(F.col("before").isNotNull()), ["key", "id_range"], "left")
+    return found.select("message_id", F.coalesce("near", "before").alias("found")).where(F.col("found").isNotNull()).distinct()
 
 
 def link_replies(parsed: DataFrame) -> DataFrame:
-    """Add parent_id: the first earlier message with the quoted passage, if
-    possible one that answers the same passage too. message_id must grow with
-    time. Equal messages count as one, whose first posting takes the replies,
-    so a passage that is posted very often costs one row."""
-    linked = parsed
-    for own, quoted, found in (("own_in_context", "quoted_in_context", "near"), ("own", "quoted", "far")):
-        first = parsed.where(F.col(own).isNotNull()).groupBy(F.col(own).alias(quoted)).agg(F.min("message_id").alias(found))
-        linked = linked.join(first, quoted, "left")
-    earlier = [F.when(F.col(c) < F.col("message_id"), F.col(c)) for c in ("near", "far")]
-    return linked.select("message_id", "role", "body", F.coalesce(*earlier).alias("parent_id"))
+    """Add parent_id, the message that was answered. message_id must grow with
+    time, and id_range with it.
+
+    Of the latest postings of what a reply quotes, those with most of its keys
+    count first, and others only for keys that these lack. The parent is the
+    latest message that counts."""
+    matched = (
+        latest_postings(parsed)
+        .join(parsed.select("message_id", "quoted"), "message_id")
+        .join(parsed.select(F.col("message_id").alias("found"), "own"), "found")
+        .select("message_id", "found", F.array_intersect("own", "quoted").alias("keys"))
+    )
+    best_first = F.sort_array(F.collect_list(F.struct(F.size("keys").alias("n"), "found", "keys")), asc=False)
+    none = F.struct(F.array().cast("array<bigint>").alias("keys"), F.lit(None).cast("bigint").alias("parent_id"))
+
+    def count(seen: Column, m: Column) -> Column:
+        adds = F.size(F.array_except(m["keys"], seen["keys"])) > 0
+        return F.struct(
+            F.array_union(seen["keys"], m["keys"]).alias("keys"),
+            F.when(adds, F.greatest(seen.parent_id, m.found)).otherwise(seen.parent_id).alias("parent_id"),
+        )
+
+    parents = matched.groupBy("message_id").agg(best_first.alias("found")).select(
+        "message_id", F.aggregate("found", none, count).parent_id.alias("parent_id")
+    )
+    return parsed.select("message_id", "role", "body").join(parents, "message_id", "left")
 
 
 def reply_paths(linked: DataFrame) -> DataFrame:
@@ -98,7 +142,9 @@ def build_conversations(messages: DataFrame) -> DataFrame:
     chosen = messages.where(F.col("message_id").isNotNull()).groupBy(F.col("message_id").cast("bigint")).agg(
         F.min(F.struct("role", "text")).alias("m")
     )
-    linked = stage(link_replies(parse_quotes(chosen.select("message_id", "m.role", "m.text"))), "replies")
+    parsed = parse_quotes(chosen.select("message_id", "m.role", "m.text")).repartitionByRange(ID_RANGES, "message_id")
+    parsed = stage(parsed.withColumn("id_range", F.spark_partition_id()), "messages")
+    linked = stage(link_replies(parsed), "replies")
     answered = linked.where(F.col("parent_id").isNotNull()).select(F.col("parent_id").alias("message_id")).distinct()
     last = reply_paths(linked).join(answered, "message_id", "left_anti")
     turns = last.select(F.col("message_id").alias("conversation_id"), F.posexplode("path").alias("back", "message_id"))

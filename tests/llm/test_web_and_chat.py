@@ -57,3 +57,16 @@ def test_quoted_messages_become_conversations(spark):
     assert found == {
         3: [egg, "Seven minutes.", "Thanks!"], 4: [egg, "Ask somebody else."], 5: [egg], 6: ["Really?"], 7: [""],
     }
+
+
+def conversations(spark, messages):
+    table = spark.createDataFrame(messages, "message_id bigint, role string, text string")
+    return {r.conversation_id: [t.message_id for t in r.turns] for r in threads.build_conversations(table).collect()}
+
+
+def test_replies_follow_the_latest_posting(spark):
+    # Made up: one conversation stored twice, then another that ends alike.
+    chat = ["Hello", "> Hello\nWhat is it?", ">> Hello\n> What is it?\nA bug.", ">> What is it?\n> A bug.\nWhere?"]
+    other = ["Good evening", "> Good evening\nWhat is it?", ">> Good evening\n> What is it?\nA bug.", chat[3]]
+    messages = [(i, "user", text) for i, text in enumerate(chat + chat + other)]
+    assert conversations(spark, messages) == {3: [0, 1, 2, 3], 7: [4, 5, 6, 7], 11: [8, 9, 10, 11]}
