@@ -1,9 +1,10 @@
 """Conversations from messages that quote what they answer.
 
-A reply repeats the message before it behind ``>`` marks, and what that one
-quoted behind two. The quoted passages are matched with the original messages
-by hash, which gives every message its parent; each thread then reads from its
-first message to a last one, without quotes.
+A reply repeats the message before it, or parts of it, behind ``>`` marks, and
+what that one quoted behind two. The quoted passages, their lines and sentences
+are matched with those of the original messages by hash, which gives every
+message its parent; each thread then reads from its first message to a last
+one, without quotes.
 """
 
 from __future__ import annotations
@@ -16,6 +17,10 @@ from candela.llm.staging import stage
 QUOTE_MARKS = r"^(?:[ \t]*>)+"
 ATTRIBUTION = r"^On .{1,200} wrote:\s*$"
 
+#: Where a sentence or a paragraph ends. Sentences match their quotes even if
+#: the lines were wrapped anew.
+SENTENCE_END = r"\n\s*\n|(?<=[.!?])\s+|(?<=[。！？])"
+
 #: Ranges of message ids in which postings of a passage are looked up.
 ID_RANGES = 200
 
@@ -31,11 +36,14 @@ def _folded(text: Column) -> Column:
 
 
 def _keys(passage: Column, answered: Column) -> Column:
-    """Hashes that a passage shares with its quotes: of its words, and of them
-    with the passage they answer. Null if it has no words."""
+    """Hashes that a passage shares with its quotes: of its words, of them with
+    the passage they answer, and of each line and sentence. Null if it has no
+    words."""
     words = _folded(passage)
-    whole = [F.xxhash64(F.lit("whole"), words), F.xxhash64(F.lit("answer"), words, _folded(answered))]
-    return F.when(words != "", F.array(*whole))
+    whole = F.array(F.xxhash64(F.lit("whole"), words), F.xxhash64(F.lit("answer"), words, _folded(answered)))
+    parts = F.transform(F.concat(F.split(passage, "\n"), F.split(passage, SENTENCE_END)), _folded)
+    hashes = F.transform(F.filter(parts, lambda p: p != ""), lambda p: F.xxhash64(F.lit("part"), p))
+    return F.when(words != "", F.array_distinct(F.concat(whole, hashes)))
 
 
 def parse_quotes(messages: DataFrame) -> DataFrame:

@@ -70,3 +70,16 @@ def test_replies_follow_the_latest_posting(spark):
     other = ["Good evening", "> Good evening\nWhat is it?", ">> Good evening\n> What is it?\nA bug.", chat[3]]
     messages = [(i, "user", text) for i, text in enumerate(chat + chat + other)]
     assert conversations(spark, messages) == {3: [0, 1, 2, 3], 7: [4, 5, 6, 7], 11: [8, 9, 10, 11]}
+
+
+def test_replies_may_quote_parts_of_messages(spark):
+    # Made up: mail with shortened, newly wrapped and mixed quotes.
+    messages = [
+        (1, "user", "Hello,\n\nthe pump is loud. It also\nleaks at the valve.\n\nRegards"),
+        (2, "user", "Hello,\n\nwhere is my order?\n\nRegards"),
+        (3, "assistant", "> Hello,\n> the pump is loud.\nSince when?\nAnd which model?"),
+        (4, "assistant", "> It also leaks\n> at the valve.\nClose it."),
+        (5, "user", "> the pump is loud.\n\nStill so.\n\n> And which model?\n\nThe blue one."),
+        (6, "assistant", "> where is my order?\nOn its way."),
+    ]
+    assert conversations(spark, messages) == {4: [1, 4], 5: [1, 3, 5], 6: [2, 6]}
