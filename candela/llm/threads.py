@@ -119,22 +119,26 @@ def link_replies(parsed: DataFrame) -> DataFrame:
     return parsed.select("message_id", "role", "body").join(parents, "message_id", "left")
 
 
-def reply_paths(linked: DataFrame) -> DataFrame:
-    """message_id and path: the message, its parent and so on to the first one
-    of the thread. Paths double in each pass, so threads of n messages take
-    log2(n) passes."""
-    paths = stage(
-        linked.where(F.col("message_id").isNotNull()).groupBy("message_id").agg(F.min("parent_id").alias("next"))
-        .select("message_id", F.array("message_id").alias("path"), "next"),
-        "reply-paths",
-    )
-    while not paths.where(F.col("next").isNotNull()).isEmpty():
-        above = paths.select(F.col("message_id").alias("next"), F.col("path").alias("above"), F.col("next").alias("beyond"))
-        longer = paths.join(above, "next", "left").select(
-            "message_id", F.concat("path", F.coalesce("above", F.array().cast("array<bigint>"))).alias("path"), F.col("beyond").alias("next")
+def thread_turns(linked: DataFrame, last: DataFrame) -> DataFrame:
+    """conversation_id, message_id and back: each message of last, its parent
+    and so on to the first one of the thread, counted from 0.
+
+    For all messages only the ancestors at distances 1, 2, 4 and so on are
+    written, so a thread of n messages takes n * log2(n) rows. Whole paths are
+    put together from these for the messages of last alone."""
+    above = [stage(linked.where(F.col("parent_id").isNotNull()).select("message_id", F.col("parent_id").alias("above")), "ancestors")]
+    while not above[-1].isEmpty():
+        beyond = above[-1].select(F.col("message_id").alias("above"), F.col("above").alias("beyond"))
+        above.append(stage(above[-1].join(beyond, "above").select("message_id", F.col("beyond").alias("above")), "ancestors"))
+    turns = last.select(F.col("message_id").alias("conversation_id"), "message_id", F.lit(0).cast("bigint").alias("back"))
+    for n in reversed(range(len(above) - 1)):
+        both = F.array(
+            F.struct("message_id", "back"), F.struct(F.col("above").alias("message_id"), (F.col("back") + (1 << n)).alias("back"))
+        )
+        turns = turns.join(above[n], "message_id", "left").select(
+            "conversation_id", F.inline(F.filter(both, lambda t: t.message_id.isNotNull()))
         )
-        paths = stage(longer, "reply-paths")
-    return paths.select("message_id", "path")
+    return turns
 
 
 def build_conversations(messages: DataFrame) -> DataFrame:
@@ -154,8 +158,7 @@ def build_conversations(messages: DataFrame) -> DataFrame:
     parsed = stage(parsed.withColumn("id_range", F.spark_partition_id()), "messages")
     linked = stage(link_replies(parsed), "replies")
     answered = linked.where(F.col("parent_id").isNotNull()).select(F.col("parent_id").alias("message_id")).distinct()
-    last = reply_paths(linked).join(answered, "message_id", "left_anti")
-    turns = last.select(F.col("message_id").alias("conversation_id"), F.posexplode("path").alias("back", "message_id"))
+    turns = thread_turns(linked, linked.join(answered, "message_id", "left_anti"))
     return (
         turns.join(linked.select("message_id", "role", "body"), "message_id")
         .groupBy("conversation_id")

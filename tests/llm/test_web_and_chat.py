@@ -4,6 +4,8 @@ import base64
 import gzip
 import hashlib
 
+from pyspark.sql import functions as F
+
 from candela.llm import pages, threads, warc
 
 PAGE = "page_id bigint, url string, html string"
@@ -83,3 +85,18 @@ def test_replies_may_quote_parts_of_messages(spark):
         (6, "assistant", "> where is my order?\nOn its way."),
     ]
     assert conversations(spark, messages) == {4: [1, 4], 5: [1, 3, 5], 6: [2, 6]}
+
+
+def test_long_threads_write_few_ids(spark, monkeypatch):
+    n, written = 200, []
+
+    def stage(df, name, stage=threads.stage):
+        df = stage(df, name)
+        ids = [F.size(c) if kind.startswith("array") else F.lit(1) for c, kind in df.dtypes]
+        written.append(df.select(F.sum(sum(ids))).first()[0] or 0)
+        return df
+
+    monkeypatch.setattr(threads, "stage", stage)
+    messages = [(i, "user", f"> turn {i - 1}\nturn {i}" if i else "turn 0") for i in range(n)]
+    assert conversations(spark, messages) == {n - 1: list(range(n))}
+    assert sum(written) < n * n / 2
