@@ -24,6 +24,20 @@ def test_main_text(spark):
     assert found[4].startswith("page 4") and repeated not in found[4]
 
 
+def test_names_around_an_article_do_not_hide_it():
+    def article(source):
+        return [b["text"] for b in pages.page_blocks(source) if b["place"] == "article"]
+
+    story = "<article>A long story.<div class=ad>Buy</div><div id=comments><article>First!</article></div></article>"
+    teaser = "<div class=related><article>Another story, which is longer.</article></div>"
+    assert article(f"<body class='has-sidebar'>{story}{teaser}") == ["A long story."]
+    assert article(f"Skip<div class='content-sidebar-wrap'>{story}{teaser}<aside><article>x</article></aside></div>") == ["A long story."]
+    assert article(f"<article class='post social'>A story.</article>{story}") == ["A long story."]
+    assert article("<article class='post social'>A story.</article>") == ["A story."]
+    open_story = [b for b in pages.page_blocks(f"<body class=has-sidebar><p>{'A story in no article. ' * 3}</p>{teaser}")]
+    assert [b["place"] for b in open_story] == ["open", "furniture"]
+
+
 def test_archives_round_trip(spark):
     html = ["<p>é</p>\r\n\r\nWARC/1.1", "<p>b</p>", "<p>b</p>", None, "", "x" * 3_000_000]
     rows = [(i, f"http://a.b/{i}" if i else None, h) for i, h in enumerate(html)] + [(None, None, "<p>b</p>"), (1, "u", "<p>b</p>")]
