@@ -3,8 +3,9 @@
 A short item in a long document has a small Jaccard similarity, which MinHash
 cannot see. So items are partitioned by size, and each size class is compared
 with stretches of text of two to four times the size: there an item that is
-contained has a similarity that a few dozen minima find almost surely. Every
-find is then verified by the exact share of the item's shingles.
+contained has a similarity that a few dozen minima find almost surely. Items of
+so few shingles that all must be there are looked up by one of them. Every find
+is then verified by the exact share of the item's shingles.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ from candela.llm.staging import text_session
 SHINGLE_WORDS = 5
 LEAST_CONTAINMENT = 0.8
 
+#: Items of up to so many distinct shingles are contained only as a whole.
+FEW_SHINGLES = 4
+
 #: Minima compared for each stretch. An item with 80 % of its shingles in a
 #: stretch has a similarity of 0.19 at least (0.36 for the largest of its size
 #: class), so 64 minima miss it once in a million times or less.
@@ -45,12 +49,17 @@ class ItemIndex:
         n_words = np.concatenate([np.diff(word_hashes(data, offsets)[1]) for _, data, offsets in chunks] or [np.zeros(0, int)])
         #: Items of fewer words than a shingle, by their number of words.
         self.short = {n: np.flatnonzero(n_words == n) for n in range(1, SHINGLE_WORDS) if (n_words == n).any()}
+        few = np.array([0 < len(s) <= FEW_SHINGLES for s in self.sets], bool) & (n_words >= SHINGLE_WORDS)
+        least = np.array([self.sets[i].min() for i in np.flatnonzero(few)], np.uint64)
+        order = np.argsort(least)
+        #: Items of few shingles: the sorted least ones and their items.
+        self.few = least[order], np.flatnonzero(few)[order]
         #: By size class: for each multiplier the sorted minima and their items.
         self.minima: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
         # By length, not by distinct shingles: an item may repeat itself.
         classes = np.array([max(3, int(n - SHINGLE_WORDS).bit_length()) for n in n_words])
-        for size in np.unique(classes[n_words >= SHINGLE_WORDS]).tolist():
-            items = np.flatnonzero((classes == size) & (n_words >= SHINGLE_WORDS))
+        for size in np.unique(classes[(n_words >= SHINGLE_WORDS) & ~few]).tolist():
+            items = np.flatnonzero((classes == size) & (n_words >= SHINGLE_WORDS) & ~few)
             self.minima[size] = []
             for m in _MULTIPLIERS:
                 least = np.array([(self.sets[i] * m).min() for i in items])
@@ -61,6 +70,11 @@ class ItemIndex:
         """First and last shingle of a stretch, and an item that may be there."""
         if not len(shingles):
             return
+        if len(self.few[0]):
+            low, high = (np.searchsorted(self.few[0], shingles, side) for side in ("left", "right"))
+            for at in np.flatnonzero(high > low).tolist():
+                items = self.few[1][low[at]:high[at]]
+                yield np.full(len(items), at), np.full(len(items), at + 1), items
         for k, m in enumerate(_MULTIPLIERS):
             least, size = shingles * m, 0
             for wanted in sorted(self.minima):

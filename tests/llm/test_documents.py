@@ -7,9 +7,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from candela.llm import bpe, decontamination, packing, quality, repeats, similarity, toxicity
+from candela.llm.hashing import text_chunks
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id bigint, text string, row string, digit bigint, ranges int"
@@ -184,3 +186,14 @@ def test_empty_tables(spark, docs):
     assert decontamination.find_benchmark_items(none, benchmark).isEmpty()
     assert decontamination.find_benchmark_items(docs, benchmark).isEmpty()
     assert quality.judge(quality.text_measures(none)).isEmpty()
+
+
+def test_items_of_few_shingles_are_always_found():
+    # Made up: each text holds one item of five to eight words among others.
+    items = [" ".join(f"i{i}w{w}" for w in range(5 + i % 4)) for i in range(4000)]
+    texts = [" ".join([*(f"a{i}w{w}" for w in range(20)), item, *(f"b{i}w{w}" for w in range(20))]) for i, item in enumerate(items)]
+    index = decontamination.ItemIndex(list(range(len(items))), items)
+    found = {}
+    for first, data, offsets in text_chunks(pa.array(texts, pa.large_string())):
+        found |= {(first + text, item): share for (text, item), share in index.search(data, offsets).items()}
+    assert found == {(i, i): 1.0 for i in range(len(items))}
