@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.llm import decontamination, packing, pages, quality, repeats, similarity, toxicity, warc
+from candela.llm import decontamination, language, packing, pages, quality, repeats, similarity, toxicity, warc
 from candela.llm.bpe import Tokenizer
 from candela.llm.staging import text_session
 from candela.sources.tables import read_table
@@ -70,6 +70,14 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model.score(docs).select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score", "predicted")
 
 
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document by a model of three quarters of them."""
+    docs = read_table(spark, tables_dir, "documents")
+    kept_back = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = language.fit_languages(docs.where(~kept_back))
+    return model.predict(docs.select("doc_id", "text", kept_back.alias("held_out"))).drop("text")
+
+
 def find_leaked_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold benchmark items, with the items."""
     docs = read_table(spark, tables_dir, "documents")
