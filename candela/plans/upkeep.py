@@ -7,29 +7,19 @@ inventory is a distributed listing (no file contents are read).
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.operators.files import MIB, compaction_plan, file_stats, table_profile
-from candela.session import run_dir
-from candela.sources.tables import read_trades
+from candela.sources.live_files import live_files, live_scans, rewrite_files
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """Data files of an hour-partitioned Parquet table: ``file_path,
     hour_id, file_size_in_bytes``. Only names and lengths are listed."""
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.parquet")
-        .load(path)
-        .select(F.col("path").alias("file_path"), F.col("length").alias("file_size_in_bytes"))
-    )
-    hour = F.regexp_extract("file_path", r"/hour_id=([^/]+)/", 1)
-    return files.withColumn(
-        "hour_id",
-        F.when((hour == "") | (hour == "__HIVE_DEFAULT_PARTITION__"), F.lit(None)).otherwise(hour),
-    )
+    return live_files(spark, path).select("file_path", "hour_id", "file_size_in_bytes")
 
 
 def file_inventory(spark: SparkSession, path: str) -> DataFrame:
@@ -37,8 +27,8 @@ def file_inventory(spark: SparkSession, path: str) -> DataFrame:
     record_count, file_size_in_bytes``, from Spark's hidden ``_metadata``
     column. Only the partition column and file metadata are read; the
     counts come from one aggregation keyed by file."""
-    rows = read_trades(spark, path).select("hour_id", "_metadata.file_path", "_metadata.file_size")
-    return rows.groupBy("file_path", "hour_id").agg(
+    scans = [s.select("hour_id", "_metadata.file_path", "_metadata.file_size") for s in live_scans(spark, path)]
+    return functools.reduce(DataFrame.unionByName, scans).groupBy("file_path", "hour_id").agg(
         F.count(F.lit(1)).alias("record_count"), F.first("file_size").alias("file_size_in_bytes")
     )
 
@@ -79,43 +69,28 @@ def compact(
     """Merge small files of closed hours; return ``hour_id, files_before,
     files_after`` for every hour partition.
 
-    Hours are chosen from the file listing (``hour_id`` below the current
-    one, not null, at least ``min_input_files`` files under the target size).
-    Their rows are first written to a staging folder in the shared directory,
-    which cuts the lineage to the files about to be replaced. An hour that got
-    new files meanwhile stays as it is until the next run; the others are
-    overwritten (dynamic partition overwrite) with as many files as their size
-    needs. Publishing takes one short job, in which nothing may append to
-    these hours.
+    Chosen are hours below ``before_hour_id`` with at least ``min_input_files``
+    files under the target size that no compaction has made. Their small files
+    are merged into as many as their bytes need and swapped in one step (see
+    :mod:`candela.sources.live_files`), so an ingest may append to the same hours
+    all the while, and an interrupted run changes nothing.
     """
-    inventory = list_files(spark, path).withColumn("record_count", F.lit(0).cast("bigint"))
     # Saved before any file changes: the counts must describe the old layout.
-    before = inventory.groupBy("hour_id").agg(F.count(F.lit(1)).alias("files_before"))
-    before = before.checkpoint(eager=True)
-    plan = compaction_plan(inventory, before_hour_id, target_file_bytes, min_input_files).select("hour_id")
-    sizes = inventory.join(plan, "hour_id", "left_semi").groupBy("hour_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("file_size_in_bytes").alias("bytes")
-    )
+    files = live_files(spark, path).checkpoint(eager=True)
+    fresh = files.where("not rewritten").withColumn("record_count", F.lit(0).cast("bigint"))
+    plan = compaction_plan(fresh, before_hour_id, target_file_bytes, min_input_files).select("hour_id")
+    small = files.where(F.col("file_size_in_bytes") < target_file_bytes).join(plan, "hour_id", "left_semi")
     # One row per chosen hour: bounded by the number of hour partitions.
-    chosen = {r.hour_id: (r.n, r.bytes) for r in sizes.collect()}
+    chosen = {
+        r.hour_id: (r.n, r.bytes)
+        for r in small.groupBy("hour_id").agg(F.count(F.lit(1)).alias("n"), F.sum("file_size_in_bytes").alias("bytes")).collect()
+    }
     if chosen:
-        stage = run_dir(spark, "compaction-stage")
-        _in_files_of(read_trades(spark, path).where(F.col("hour_id").isin(list(chosen))), chosen, target_file_bytes).write.partitionBy(
-            "hour_id"
-        ).parquet(stage)
-        now = list_files(spark, path).where(F.col("hour_id").isin(list(chosen))).groupBy("hour_id").agg(
-            F.count(F.lit(1)).alias("n"), F.sum("file_size_in_bytes").alias("bytes")
-        )
-        unchanged = {r.hour_id: chosen[r.hour_id] for r in now.collect() if chosen[r.hour_id] == (r.n, r.bytes)}
-        staged = read_trades(spark, stage).where(F.col("hour_id").isin(list(unchanged)))
-        if unchanged:
-            _in_files_of(staged, unchanged, target_file_bytes).write.mode("overwrite").option(
-                "partitionOverwriteMode", "dynamic"
-            ).partitionBy("hour_id").parquet(path)
+        rewrite_files(spark, path, small, lambda rows: _in_files_of(rows, chosen, target_file_bytes))
+    before = files.groupBy("hour_id").agg(F.count(F.lit(1)).alias("files_before"))
     after = files_per_hour(spark, path).withColumnRenamed("files", "files_after")
-    report = before.join(after, before["hour_id"].eqNullSafe(after["hour_id"]), "full").select(
+    return before.join(after, before["hour_id"].eqNullSafe(after["hour_id"]), "full").select(
         F.coalesce(before["hour_id"], after["hour_id"]).alias("hour_id"),
         F.coalesce("files_before", F.lit(0)).alias("files_before"),
         F.coalesce("files_after", F.lit(0)).alias("files_after"),
     )
-    return report

@@ -71,3 +71,10 @@ def run_dir(spark: SparkSession, name: str) -> str:
 def table_path(tables_dir: str, name: str) -> str:
     """Location of a named Parquet table inside a folder of tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly inside a folder; none if there
+    is no such folder."""
+    store, location = _store(spark, path)
+    return [s.getPath().getName() for s in store.listStatus(location)] if store.exists(location) else []

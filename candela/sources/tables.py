@@ -3,11 +3,14 @@ table, feed frames, the routing list and the file inventory."""
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela import schemas
 from candela.session import prepare_session, table_path
+from candela.sources.live_files import live_scans
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, schema=None) -> DataFrame:
@@ -77,10 +80,13 @@ def read_trades(
     spark: SparkSession, table_or_path: str, fmt: str = "parquet", by_name: bool = False
 ) -> DataFrame:
     """Scan the trade table by catalog name or by path with its declared
-    schema, so ``hour_id`` stays text and the null partition stays null."""
+    schema, so ``hour_id`` stays text and the null partition stays null.
+    By path, files that a compaction or repair has replaced are left out."""
     prepare_session(spark)
     if by_name:
         return spark.table(table_or_path).select(*schemas.TRADE_COLUMNS)
+    if fmt == "parquet":
+        return functools.reduce(DataFrame.unionByName, live_scans(spark, table_or_path))
     return spark.read.format(fmt).schema(schemas.TRADES).load(table_or_path)
 
 

@@ -11,7 +11,6 @@ from candela import schemas
 from candela.functions import times
 from candela.operators import records
 from candela.operators.feed import normalize_matches
-from candela.plans import upkeep
 from candela.session import run_dir
 from candela.sinks import tables
 from candela.sinks.log import read_written_log, write_log
@@ -111,26 +110,6 @@ def test_rebuild_leaves_nothing_of_before(spark):
     assert read_trades(spark, f"{path}-copy").count() == 1
 
 
-def test_compaction_spares_hours_with_late_rows(spark, monkeypatch):
-    path = run_dir(spark, "test")
-    for i in range(6):
-        tables.append_trades(trades(spark, [i]), path)
-        tables.append_trades(trades(spark, [10 + i], "2026-03-31T12:00:00Z"), path)
-    listing, calls = upkeep.list_files, []
-
-    def late(session, where):
-        calls.append(where)
-        if len(calls) == 2:  # after the staging, before the publishing
-            tables.append_trades(trades(spark, [99]), path)
-        return listing(session, where)
-
-    monkeypatch.setattr(upkeep, "list_files", late)
-    report = {r.hour_id: r.files_after for r in upkeep.compact(spark, path, "2026040100", min_input_files=5).collect()}
-    assert report == {"2026033117": 7, "2026033119": 1}
-    ids = sorted(r.trade_id for r in spark.read.parquet(path).select("trade_id").collect())
-    assert ids == [*range(6), *range(10, 16), 99]
-
-
 @pytest.mark.parametrize(
     "text, reason",
     [
