@@ -89,27 +89,45 @@ def materialize(df):
     return df.select(row).select("_row.*")
 
 
-def _field_ok(field: str) -> Column:
+def _field_ok(field: str, text_numbers: bool = False) -> Column:
     kind = F.col(f"_k_{field}")
-    return kind.isNull() | (kind == "VOID") | _kind_ok(field, kind)
+    ok = kind.isNull() | (kind == "VOID") | _kind_ok(field, kind)
+    return ok | F.col(field).isNotNull() if text_numbers else ok
 
 
-def payload_field_exprs() -> dict[str, Column]:
+#: Text that holds a number, and one that holds a trade id.
+NUMBER_TEXT = r"\A\s*[+-]?\d+(\.\d+)?([eE][+-]?\d+)?\s*\z"
+ID_TEXT = r"\A\s*\d+\s*\z"
+
+
+def _number_in_text(field: str) -> Column:
+    """The number that a field's text holds; null if it holds none, or one that
+    does not fit the field's type."""
+    text = F.try_variant_get(F.col("_doc"), f"$.{field}", "string")
+    dtype = PAYLOAD_FIELDS[field].simpleString()
+    whole = F.when(text.rlike(ID_TEXT if dtype == "bigint" else NUMBER_TEXT), F.regexp_replace(text, r"\s", ""))
+    return F.when(F.col(f"_k_{field}") == "STRING", whole.try_cast(dtype))
+
+
+def payload_field_exprs(text_numbers: bool = False) -> dict[str, Column]:
     """The eight trade fields by name, null when absent, null or of the
-    wrong JSON type; needs :func:`with_payload` columns."""
+    wrong JSON type; needs :func:`with_payload` columns. With ``text_numbers``,
+    numbers may come as text."""
     exprs = {}
     for field, dtype in PAYLOAD_FIELDS.items():
         kind = F.col(f"_k_{field}")
         typed = F.try_variant_get(F.col("_doc"), f"$.{field}", dtype.simpleString())
         exprs[field] = F.when(_kind_ok(field, kind), typed)
+        if text_numbers and dtype.simpleString() != "string":
+            exprs[field] = F.coalesce(exprs[field], _number_in_text(field))
     return exprs
 
 
-def payload_fields() -> list[Column]:
-    return [expr.alias(name) for name, expr in payload_field_exprs().items()]
+def payload_fields(text_numbers: bool = False) -> list[Column]:
+    return [expr.alias(name) for name, expr in payload_field_exprs(text_numbers).items()]
 
 
-def outcome(value_col: str = "value") -> Column:
+def outcome(value_col: str = "value", text_numbers: bool = False) -> Column:
     """First applicable outcome of a record; needs :func:`with_payload`
     columns plus the typed fields of :func:`payload_fields` and
     ``exchange_instant`` (the parsed exchange time).
@@ -122,7 +140,7 @@ def outcome(value_col: str = "value") -> Column:
     doc = F.col("_doc")
     types_ok = F.lit(True)
     for field in PAYLOAD_FIELDS:
-        types_ok = types_ok & _field_ok(field)
+        types_ok = types_ok & _field_ok(field, text_numbers)
     return (
         F.when(value.isNull() | (F.octet_length(value) == 0), F.lit("empty"))
         .when(~F.col("_utf8") | doc.isNull() | ~types_ok, F.lit("malformed"))

@@ -26,18 +26,19 @@ def decode_records(log: DataFrame) -> DataFrame:
     )
 
 
-def assess_records(log: DataFrame) -> DataFrame:
+def assess_records(log: DataFrame, text_numbers: bool = False) -> DataFrame:
     """Every record with its outcome (``reason``) and its parsed fields.
 
     Columns: the log columns, the eight payload fields, ``exchange_instant``
     (the exchange time parsed, an instant) and ``reason``. Each field and the
     instant are computed once and reused by the checks. Use
-    :func:`accepted` and :func:`rejected` to split the result.
+    :func:`accepted` and :func:`rejected` to split the result. ``text_numbers``
+    accepts numbers sent as text.
     """
-    typed = R.with_payload(log).select("*", *R.payload_fields())
+    typed = R.with_payload(log).select("*", *R.payload_fields(text_numbers))
     timed = typed.withColumn("exchange_instant", T.parse_instant(F.col("exchange_time")))
     keep = [c for c in timed.columns if not c.startswith("_")]
-    return timed.select(*keep, R.outcome().alias("reason"))
+    return timed.select(*keep, R.outcome(text_numbers=text_numbers).alias("reason"))
 
 
 def parse_payloads(log: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.functions import records as R
-from candela.operators import candles, feed, pairs
+from candela.functions import times as T
+from candela.operators import candles, feed, latency, pairs
 from candela.operators import records as ops
 from candela.schemas import CANDLE_COLUMNS, INGESTED_COLUMNS
 from candela.session import run_dir
@@ -78,6 +79,18 @@ def hour_key_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select("partition", "offset", "hour_id")
 
 
+def ingest_latency_by_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delay from each trade to its record on the log, per symbol and hour."""
+    columns = ["symbol", "exchange_instant", "timestamp"]
+    rows = ops.accepted(ops.assess_records(trade_log(spark, tables_dir)), columns)
+    delays = rows.select(
+        "symbol",
+        T.hour_key(T.to_wall_clock(F.col("exchange_instant"))).alias("hour_id"),
+        (F.unix_micros("timestamp") - F.unix_micros("exchange_instant")).alias("delay_us"),
+    )
+    return latency.delay_statistics(delays, "symbol", "hour_id")
+
+
 def log_candles(spark: SparkSession, tables_dir: str, width_s: int = 60) -> DataFrame:
     """Candles straight from a replay of the log, without the stored table."""
     trades = ops.trades_from_log(trade_log(spark, tables_dir))

@@ -264,6 +264,38 @@ g AS (SELECT symbol, unnest(generate_series(lo, hi, INTERVAL 60 SECOND)) AS buck
 SELECT g.symbol, g.bucket_start FROM g ANTI JOIN c USING (symbol, bucket_start)
 """
 
+MISSING_TRADE_IDS_SQL = """
+WITH ids AS (
+    SELECT symbol, trade_id, min(exchange_time_ts) AS earliest, max(exchange_time_ts) AS latest
+    FROM trades_stream WHERE symbol IS NOT NULL AND trade_id IS NOT NULL GROUP BY ALL
+),
+steps AS (
+    SELECT symbol, trade_id, latest, lead(trade_id) OVER w AS next_id, lead(earliest) OVER w AS next_time
+    FROM ids WINDOW w AS (PARTITION BY symbol ORDER BY trade_id)
+)
+SELECT symbol, trade_id + 1 AS first_missing, next_id - 1 AS last_missing, next_id - trade_id - 1 AS missing,
+    latest AS after_time, next_time AS before_time
+FROM steps WHERE next_id > trade_id + 1
+"""
+
+PRODUCT_CORRELATIONS_SQL = f"""
+WITH t AS (
+    SELECT symbol, {_BUCKET.format(w=1_800_000_000)} AS b, price,
+        row_number() OVER (PARTITION BY symbol, {_BUCKET.format(w=1_800_000_000)}
+            ORDER BY exchange_time_ts DESC, trade_id DESC NULLS LAST, price DESC) AS place
+    FROM trades_stream WHERE symbol IN (SELECT product_id FROM products) AND exchange_time_ts IS NOT NULL AND price > 0
+),
+c AS (SELECT symbol, b, price FROM t WHERE place = 1),
+x AS (
+    SELECT now.symbol, now.b, now.price / before.price - 1 AS change
+    FROM c AS now JOIN c AS before ON now.symbol = before.symbol AND now.b = before.b + INTERVAL 30 MINUTE
+)
+SELECT p.symbol AS symbol_a, q.symbol AS symbol_b, count(*) AS buckets,
+    CASE WHEN min(p.change) < max(p.change) AND min(q.change) < max(q.change) THEN corr(p.change, q.change) END AS correlation
+FROM x AS p JOIN x AS q ON p.b = q.b AND p.symbol < q.symbol
+GROUP BY ALL HAVING count(*) >= 2
+"""
+
 # Every row of the table, for jobs that must keep the table's rows intact.
 ALL_TRADE_ROWS_SQL = "SELECT * FROM trades_stream"
 
@@ -302,4 +334,6 @@ REFERENCE_SQL = {
     "ingest_freshness": INGEST_FRESHNESS_SQL,
     "delivery_duplicates": DELIVERY_DUPLICATES_SQL,
     "candle_gaps": CANDLE_GAPS_SQL,
+    "missing_trade_ids": MISSING_TRADE_IDS_SQL,
+    "product_correlations": PRODUCT_CORRELATIONS_SQL,
 }

@@ -6,12 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.operators import activity, candles, filters, history, pairs, quality
+from candela.operators import activity, candles, filters, history, identity, market, pairs, quality
 from candela.operators.records import wide_columns
 from candela.operators.sql import query_trades
 from candela.plans.view_times import AS_OF, CURRENT_HOUR_ID, VIEW_NOW
 from candela.schemas import CANDLE_COLUMNS, TRADE_COLUMNS
-from candela.sources.tables import read_trades, trade_table
+from candela.sources.tables import products, read_trades, trade_table
 
 DASHBOARD_SYMBOLS = ["BTC-USD", "ETH-USD", "SOL-USD", "ADA-USD", "XRP-USD"]
 CANDLE_WIDTHS = [30, 60, 300, 1800]
@@ -221,3 +221,16 @@ def delivery_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def candle_gaps(spark: SparkSession, tables_dir: str, width_s: int = 60) -> DataFrame:
     """Empty one-minute buckets inside each symbol's active range."""
     return candles.candle_gaps(trade_table(spark, tables_dir), width_s).orderBy("symbol", "bucket_start")
+
+
+def missing_trade_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trades lost between exchange and table: gaps in each symbol's ids."""
+    return identity.missing_trade_ids(trade_table(spark, tables_dir))
+
+
+def product_correlations(spark: SparkSession, tables_dir: str, width_s: int = 1800) -> DataFrame:
+    """How closely the half-hourly price changes of every two listed products
+    move together."""
+    listed = products(spark, tables_dir).select(F.col("product_id").alias("symbol"))
+    trades = trade_table(spark, tables_dir).join(listed, "symbol", "left_semi")
+    return market.correlations(market.price_changes(trades, width_s))

@@ -12,7 +12,11 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.streaming import StreamingQuery
+
+from candela.functions.times import hour_key, to_wall_clock
 from candela.operators.files import MIB, compaction_plan, file_stats, table_profile
+from candela.session import path_exists
 from candela.sources.live_files import live_files, live_scans, rewrite_files
 
 
@@ -94,3 +98,18 @@ def compact(
         F.coalesce("files_before", F.lit(0)).alias("files_before"),
         F.coalesce("files_after", F.lit(0)).alias("files_after"),
     )
+
+
+def compact_beside(
+    ingest: StreamingQuery, spark: SparkSession, path: str, every_s: float = 600, before_hour_id: str | None = None, **options
+) -> None:
+    """Compact the closed hours of the table that ``ingest`` fills, every
+    ``every_s`` seconds until the ingest ends, and once more then. Hours are closed
+    below ``before_hour_id``, by default the current hour. An error of the ingest
+    is raised; ``options`` go to :func:`compact`."""
+    ended = False
+    while not ended:
+        ended = ingest.awaitTermination(every_s)
+        if path_exists(spark, path):
+            now = spark.range(1).select(hour_key(to_wall_clock(F.current_timestamp())).alias("hour")).first().hour
+            compact(spark, path, before_hour_id or now, **options)

@@ -102,8 +102,11 @@ def read_upserted(spark, path: str) -> DataFrame:
     return versions.join(latest, ["symbol", "bucket_start", "batch_id"]).drop("batch_id")
 
 
-def replay_watermark(trades: DataFrame, delay_s: int = 30, write_col: str = "committed_at") -> DataFrame:
+def replay_watermark(
+    trades: DataFrame, delay_s: int = 30, write_col: str = "committed_at", latest_before: dt.datetime | None = None
+) -> DataFrame:
     """Rows a watermarked stream would keep when each write is one batch.
+    ``latest_before`` is the latest event time of the writes before these.
 
     Per write: watermark =
     latest event time of all earlier writes minus the delay; rows older
@@ -115,7 +118,8 @@ def replay_watermark(trades: DataFrame, delay_s: int = 30, write_col: str = "com
     writes = rows.groupBy(write_col).agg(F.max(TS).alias("_write_max"))
     before = Window.orderBy(write_col).rowsBetween(Window.unboundedPreceding, -1)
     delay = F.expr(f"INTERVAL {int(delay_s)} SECONDS")
-    marks = writes.select(write_col, (F.max("_write_max").over(before) - delay).alias("_watermark"))
+    latest = F.greatest(F.max("_write_max").over(before), F.lit(latest_before).cast("timestamp"))
+    marks = writes.select(write_col, (latest - delay).alias("_watermark"))
     kept = rows.join(broadcast_if_small(marks), write_col)
     kept = kept.where(F.col("_watermark").isNull() | (F.col(TS) >= F.col("_watermark")))
     return kept.drop("_watermark")

@@ -21,7 +21,7 @@ class IngestSettings:
     bootstrap_servers: str = ""
     starting_offsets: str = "earliest"  # "earliest", "latest" or Kafka offsets JSON
     file_glob: str = ""
-    max_offsets_per_trigger: int = 0  # Kafka records per micro-batch; 0: no limit
+    max_offsets_per_trigger: int = 0  # records written at once; 0: no limit
     max_files_per_trigger: int = 0  # envelope files per micro-batch; 0: no limit
     min_partitions: int = 0  # tasks for a Kafka micro-batch; 0: one per log partition
     trigger: str = "30 seconds"
