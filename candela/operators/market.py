@@ -36,7 +36,7 @@ def correlations(changes: DataFrame) -> DataFrame:
     b = changes.select(F.col("symbol").alias("symbol_b"), "bucket_start", F.col("change").alias("b"))
     pairs = a.join(b, "bucket_start").where(F.col("symbol_a") < F.col("symbol_b")).groupBy("symbol_a", "symbol_b").agg(
         F.count(F.lit(1)).alias("buckets"),
-        F.corr("a", "b").alias("correlation"),
+        F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b")).alias("correlation"),
         ((F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))).alias("vary"),
     )
     return pairs.where(F.col("buckets") >= 2).select("symbol_a", "symbol_b", "buckets", F.when(F.col("vary"), F.col("correlation")).alias("correlation"))
