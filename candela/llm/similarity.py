@@ -1,10 +1,11 @@
 """Jaccard similarity join of documents by word shingles, as components.
 
-A grouped prefix join. Texts with equal shingle sets are one class. If two
-sets are similar enough, the first fifth of both, in any fixed order, has a
-shingle in common; rare shingles go first, so that few others do. Classes with
-a common prefix shingle form groups, and only inside a group are whole sets
-compared, in blocks of bounded size.
+A grouped prefix join. If two sets are similar enough, the first fifth of both,
+in any fixed order, has a shingle in common; rare shingles go first, so that few
+others do. Sets with identical prefixes and sizes form one group. Groups that
+share a prefix shingle meet, and pairs whose sizes or prefixes rule a
+similarity out are dropped. Only then are the groups that are left expanded into
+their sets, and these compared in full.
 """
 
 from __future__ import annotations
@@ -44,16 +45,24 @@ KEPT_BYTES = 6
 
 
 def _packed(hashes: np.ndarray) -> bytes:
+    """The leading bytes of 64-bit hashes."""
     return hashes.view(np.uint8).reshape(-1, 8)[:, 8 - KEPT_BYTES:].tobytes()
 
 
 def _unpacked(data: bytes) -> np.ndarray:
+    """Packed hashes as numbers of KEPT_BYTES bytes."""
     kept = np.frombuffer(data, np.uint8).reshape(-1, KEPT_BYTES)
     wide = np.zeros((len(kept), 8), np.uint8)
     wide[:, :KEPT_BYTES] = kept
     return wide.view(np.uint64).ravel()
 
 
+def _set_key(shingles: np.ndarray, n: int) -> int:
+    """A hash of shingles in any order and a number."""
+    total = (shingles * (shingles >> np.uint64(31) | np.uint64(1))).sum(dtype=np.uint64)
+    return int(mix(np.array([total + np.uint64(n)], np.uint64)).view(np.int64)[0])
+
+
 def shingle_table(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, set_key (a hash of the whole set) and shingles
     (packed hashes, ascending) of every text."""
@@ -62,12 +71,11 @@ def shingle_table(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for first, data, offsets in text_chunks(batch.column(1), CHUNK_BYTES):
                 sets = shingle_sets(data, offsets, SHINGLE_WORDS)
-                keys = [int(mix(np.array([(s * (s >> np.uint64(31) | np.uint64(1))).sum() + np.uint64(len(s))], np.uint64))[0]) for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(first, len(sets)),
                         pa.array([len(s) for s in sets], pa.int64()),
-                        pa.array(np.array(keys, np.uint64).view(np.int64)),
+                        pa.array([_set_key(s, len(s)) for s in sets], pa.int64()),
                         pa.array([_packed(s) for s in sets], pa.binary()),
                     ],
                     names=["doc_id", "n_shingles", "set_key", "shingles"],
@@ -116,37 +124,60 @@ def _frequent_shingles(sets: DataFrame) -> np.ndarray:
     return np.sort(top.select("shingle").toArrow()["shingle"].to_numpy().view(np.uint64))
 
 
-def _prefixes(sets: DataFrame, frequent, wanted=None) -> DataFrame:
-    """shingle, set_key and size class of the prefixes, once for each task and set;
-    wanted: a broadcast filter that the shingles must pass."""
+def _ordered_prefix(shingles: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, int]:
+    """A set's prefix, and the place of its end in the order of all shingles.
+    Frequent ones (last) follow all others."""
+    length = _prefix_length(len(shingles))
+    late = np.zeros(len(shingles), bool)
+    if len(last):
+        late = last[np.minimum(np.searchsorted(last, shingles), len(last) - 1)] == shingles
+    prefix = np.concatenate([shingles[~late], shingles[late]])[:length]
+    return prefix, int(prefix[-1]) + (int(length > len(shingles) - late.sum()) << 8 * KEPT_BYTES)
+
+
+def _prefix_groups(sets: DataFrame, frequent, chosen=None) -> DataFrame:
+    """set_key, group_key (the same for identical prefixes and sizes), n, end and
+    packed prefix of the sets, once for each task; chosen: a broadcast filter
+    that the group keys must pass."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, seen = frequent.value, set()
+        seen = set()
         for batch in batches:
-            keys, sizes, parts = [], [], []
-            for key, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                if not data or key in seen:
+            rows = []
+            for set_key, data in zip(batch.column(0).to_pylist(), batch.column(1)):
+                if set_key in seen:
                     continue
-                seen.add(key)
-                s = _unpacked(data)
-                size = _size_class(len(s))
-                if len(last):
-                    late = last[np.minimum(np.searchsorted(last, s), len(last) - 1)] == s
-                    s = np.concatenate([s[~late], s[late]])[:_prefix_length(len(s))]
-                else:
-                    s = s[:_prefix_length(len(s))]
-                if wanted is not None:
-                    s = s[passes(wanted.value, mix(s))]
-                keys.append(np.full(len(s), key, np.int64))
-                sizes.append(np.full(len(s), size, np.int32))
-                parts.append(s)
-            if parts:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(parts).view(np.int64)), pa.array(mix(np.concatenate(parts)).view(np.int64)), pa.array(np.concatenate(keys)), pa.array(np.concatenate(sizes))],
-                    names=["shingle", "spread", "set_key", "size"],
-                )
+                seen.add(set_key)
+                shingles = _unpacked(data.as_buffer())
+                prefix, end = _ordered_prefix(shingles, frequent.value)
+                rows.append((set_key, _set_key(prefix, len(shingles)), len(shingles), end, _packed(np.sort(prefix) << np.uint64(64 - 8 * KEPT_BYTES))))
+            keys = np.array([r[1] for r in rows], np.int64)
+            if chosen is not None:
+                rows = [rows[i] for i in np.flatnonzero(passes(chosen.value, keys.view(np.uint64)))]
+            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r)) for r in rows], schema)
+
+    schema = pa.schema([("set_key", pa.int64()), ("group_key", pa.int64()), ("n", pa.int64()), ("end", pa.int64()), ("data", pa.binary())])
+    return sets.select("set_key", "shingles").mapInArrow(cut, "set_key bigint, group_key bigint, n bigint, end bigint, data binary")
 
-    return sets.select("set_key", "shingles").mapInArrow(cut, "shingle bigint, spread bigint, set_key bigint, size int")
+
+def _postings(groups: DataFrame, wanted=None) -> DataFrame:
+    """shingle, group_key and size class for each shingle of the groups'
+    prefixes; wanted: a broadcast filter that the shingles must pass."""
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = [_unpacked(d.as_buffer()) for d in batch.column(2)]
+            if not parts:
+                continue
+            shingles, lengths = np.concatenate(parts), [len(p) for p in parts]
+            keys = np.repeat(batch.column(0).to_numpy(), lengths)
+            sizes = np.repeat([_size_class(n) for n in batch.column(1).to_pylist()], lengths).astype(np.int32)
+            if wanted is not None:
+                kept = passes(wanted.value, shingles)
+                shingles, keys, sizes = shingles[kept], keys[kept], sizes[kept]
+            yield pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64)), pa.array(keys), pa.array(sizes)], names=["shingle", "group_key", "size"])
+
+    return groups.select("group_key", "n", "data").mapInArrow(spread, "shingle bigint, group_key bigint, size int")
 
 
 def _count_common(sets: list[np.ndarray], common: np.ndarray, width: int = 2048) -> None:
@@ -166,33 +197,102 @@ def _count_common(sets: list[np.ndarray], common: np.ndarray, width: int = 2048)
         common += holds @ holds.T
 
 
-def similar_links(keys: list[int], sets: list[np.ndarray]) -> list[tuple[int, int]]:
-    """Links that connect those of the given sets that are similar, directly
-    or through others: at most one less than there are sets."""
-    sizes = np.array([len(s) for s in sets])
+def _common_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """Number of shingles that each two sets share."""
     common = np.zeros((len(sets), len(sets)), np.float32)
     # Sets of long texts are compared by one range of hashes after the other.
-    ranges = 1 + int(sizes.sum()) // HELD_SHINGLES
-    edges = np.array([(i << 8 * KEPT_BYTES) // ranges for i in range(ranges + 1)], np.uint64)
-    cuts = np.array([np.searchsorted(s, edges) for s in sets])
+    ranges = 1 + sum(map(len, sets)) // HELD_SHINGLES
+    edges = np.array([(i << 8 * KEPT_BYTES) // ranges for i in range(ranges)], np.uint64)
+    cuts = np.array([[*np.searchsorted(s, edges), len(s)] for s in sets])
     for low, high in zip(cuts.T[:-1], cuts.T[1:]):
         _count_common([s[a:b] for s, a, b in zip(sets, low, high)], common)
-    similar = 100 * common >= LEAST_PERCENT * (sizes[:, None] + sizes[None, :] - common)
-    links, left = [], np.ones(len(sets), bool)
-    for start in range(len(sets)):
+    return common.astype(np.int64)
+
+
+def similar_sets(table: pa.Table) -> np.ndarray:
+    """Which of the whole sets in data are similar."""
+    common, n = _common_shingles([_unpacked(d.as_buffer()) for d in table["data"]]), table["n"].to_numpy()
+    return 100 * common >= LEAST_PERCENT * (n[:, None] + n[None, :] - common)
+
+
+def maybe_similar_groups(table: pa.Table) -> np.ndarray:
+    """Which groups may hold similar sets, by their sizes and prefixes. Common
+    shingles up to the end of the earlier prefix are in both; after it, that set
+    has only so many left."""
+    prefixes = [_unpacked(d.as_buffer()) for d in table["data"]]
+    common, n, end = _common_shingles(prefixes), table["n"].to_numpy(), table["end"].to_numpy()
+    left = n - np.array([len(p) for p in prefixes])
+    most = common + np.where(end[:, None] <= end[None, :], left[:, None], left[None, :])
+    most = np.minimum(np.maximum(most, most.T), np.minimum(n[:, None], n[None, :]))
+    return (common > 0) & (100 * most >= LEAST_PERCENT * (n[:, None] + n[None, :] - most))
+
+
+def _forest(keys: list[int], linked: np.ndarray) -> list[tuple[int, int]]:
+    """Links that connect what is linked, directly or through others: at most
+    one less than there are keys."""
+    links, left = [], np.ones(len(keys), bool)
+    for start in range(len(keys)):
         reached, left[start] = [start] if left[start] else [], False
         while reached:
             node = reached.pop()
-            new = np.flatnonzero(similar[node] & left)
+            new = np.flatnonzero(linked[node] & left)
             left[new] = False
             links += [(keys[node], keys[i]) for i in new.tolist()]
             reached += new.tolist()
     return links
 
 
-def _compare_blocks(members: pa.Table) -> pa.Table:
-    links = similar_links(members["set_key"].to_pylist(), [_unpacked(s) for s in members["shingles"].to_pylist()])
-    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+def _links_within(members: DataFrame, payload, test) -> DataFrame:
+    """Links (a, b) that connect the keys of each unit which the test links,
+    directly or through others. members: unit and key; payload: a function from
+    a broadcast filter of keys to their key, n, end and data.
+
+    Units are compared in blocks of bounded size. The blocks of a large one all
+    get its least key as well, so one pass connects near copies, however many.
+    Keys that stay unconnected with it are compared with all blocks after that.
+    """
+    spark = members.sparkSession
+
+    def compare(table: pa.Table) -> pa.Table:
+        units, links = table["block"].to_numpy(), []
+        order = np.argsort(units, kind="stable")
+        for rows in np.split(order, np.flatnonzero(np.diff(units[order])) + 1):
+            if len(rows) > 1:
+                some = table.take(pa.array(rows))
+                links += _forest(some["key"].to_pylist(), test(some))
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    def compared(blocks: DataFrame) -> DataFrame:
+        """Small blocks are dealt over tasks together."""
+        blocks = stage(blocks.distinct(), "blocks")
+        chosen = spark.sparkContext.broadcast(bit_filter(blocks, "key"))
+        data = payload(chosen).groupBy("key").agg(F.first(F.struct("n", "end", "data")).alias("row")).select("key", "row.*")
+        lots = F.pmod("block", F.lit(1 + blocks.count() // BLOCK_SETS)).alias("lot")
+        rows = blocks.join(data, "key").select("block", "key", "n", "end", "data", lots)
+        links = stage(rows.groupBy("lot").applyInArrow(compare, "a bigint, b bigint"), "links")
+        chosen.unpersist()
+        return links
+
+    units = members.groupBy("unit").agg(F.count("*").alias("size"), F.min("key").alias("least")).where("size > 1")
+    parts = F.ceil(F.col("size") / BLOCK_SETS).cast("int")
+    dealt = members.join(units.withColumn("parts", parts), "unit").withColumn("part", F.pmod(F.xxhash64("key"), F.col("parts")).cast("int"))
+    dealt = stage(dealt, "units")
+    every = F.sequence(F.lit(0), F.col("parts") - 1)
+    part = F.explode(F.when(F.col("key") == F.col("least"), every).otherwise(F.array("part"))).alias("part")
+    links = compared(dealt.select("unit", "key", part).select(F.xxhash64("unit", "part").alias("block"), "key"))
+    large = dealt.where("parts > 1")
+    if large.isEmpty():
+        return links
+    reached = connected_components(links)
+    own = large.join(reached.select(F.col("node").alias("key"), F.col("component").alias("own")), "key", "left")
+    least = own.where("key = least").select("unit", F.coalesce("own", "key").alias("main"))
+    loose = own.join(least, "unit").where("coalesce(own, key) <> main").select("unit", "key", "parts")
+    lots = loose.groupBy("unit").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("lots"))
+    lot = F.pmod(F.xxhash64("key", F.lit("lot")), F.col("lots")).cast("int").alias("lot")
+    loose = loose.join(lots, "unit").select("unit", "key", F.explode(every).alias("part"), lot)
+    others = large.join(lots, "unit").select("unit", "key", "part", F.explode(F.sequence(F.lit(0), F.col("lots") - 1)).alias("lot"))
+    blocks = loose.unionByName(others).select(F.xxhash64("unit", "part", "lot").alias("block"), "key")
+    return links.unionByName(compared(blocks))
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -209,35 +309,36 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     table = stage(shingle_table(docs), "shingles")
     sets = table.where("n_shingles > 0")
     frequent = spark.sparkContext.broadcast(_frequent_shingles(sets))
-    met = _prefixes(sets, frequent).groupBy("shingle", "spread").agg(F.min("set_key").alias("a"), F.max("set_key").alias("b")).where("a <> b")
-    wanted = spark.sparkContext.broadcast(bit_filter(met, "spread"))
-
-    # All classes of like size with a common prefix shingle stand in the group
-    # of the least. A level has two neighbouring size classes; one that has only
-    # the smaller is the level below again.
-    prefixes = stage(_prefixes(sets, frequent, wanted).select("shingle", "set_key", "size"), "prefixes")
-    frequent.unpersist()
+    groups = stage(_prefix_groups(sets, frequent), "prefix-groups")
+    met = _postings(groups).groupBy("shingle").agg(F.min("group_key").alias("a"), F.max("group_key").alias("b")).where("a <> b")
+    wanted = spark.sparkContext.broadcast(bit_filter(met, "shingle"))
+
+    # All groups of like size with a common prefix shingle stand in the unit of
+    # the least. A level has two neighbouring size classes; one that has only the
+    # smaller is the level below again.
+    postings = stage(_postings(groups, wanted), "postings")
     wanted.unpersist()
-    levels = prefixes.withColumn("level", F.explode(F.array(F.col("size"), F.col("size") + 1)))
-    least = levels.groupBy("shingle", "level").agg(F.min("set_key").alias("group"), F.max("set_key").alias("b"), F.max("size").alias("largest"))
-    least = least.where("group <> b and largest = level").select("shingle", "level", "group")
-    groups = stage(levels.join(least, ["shingle", "level"]).select("group", "set_key").distinct(), "groups")
-    blocks = groups.groupBy("group").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("n"))
-    own = F.pmod(F.xxhash64("set_key"), F.col("n")).cast("int")
-    members = groups.join(blocks, "group").select("group", "set_key", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("other"))
-    members = members.select("group", "set_key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-
-    grouped = spark.sparkContext.broadcast(bit_filter(groups, "set_key"))
-
-    def in_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(passes(grouped.value, batch.column(0).to_numpy().view(np.uint64))))
+    levels = postings.withColumn("level", F.explode(F.array(F.col("size"), F.col("size") + 1)))
+    least = levels.groupBy("shingle", "level").agg(F.min("group_key").alias("unit"), F.max("group_key").alias("b"), F.max("size").alias("largest"))
+    least = least.where("unit <> b and largest = level").select("shingle", "level", "unit")
+    meeting = stage(levels.join(least, ["shingle", "level"]).select("unit", F.col("group_key").alias("key")).distinct(), "meeting")
+
+    def prefixes(chosen) -> DataFrame:
+        return _prefix_groups(sets, frequent, chosen).select(F.col("group_key").alias("key"), "n", "end", "data")
 
-    kept = sets.select("set_key", "shingles").mapInArrow(in_groups, "set_key bigint, shingles binary")
-    kept = kept.groupBy("set_key").agg(F.first("shingles").alias("shingles"))
-    links = members.join(kept, "set_key").groupBy("group", "i", "j").applyInArrow(_compare_blocks, "a bigint, b bigint")
+    def whole_sets(chosen) -> DataFrame:
+        def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array(passes(chosen.value, batch.column(0).to_numpy().view(np.uint64))))
+
+        schema = "key bigint, n bigint, end bigint, data binary"
+        return sets.select(F.col("set_key").alias("key"), F.col("n_shingles").alias("n"), F.lit(0).cast("bigint").alias("end"), F.col("shingles").alias("data")).mapInArrow(kept, schema)
+
+    near = connected_components(_links_within(meeting, prefixes, maybe_similar_groups))
+    members = groups.select("group_key", F.col("set_key").alias("key")).distinct().join(near.withColumnRenamed("node", "group_key"), "group_key", "left")
+    links = _links_within(members.select(F.coalesce("component", "group_key").alias("unit"), "key"), whole_sets, similar_sets)
     components = connected_components(links).withColumnRenamed("node", "set_key")
-    grouped.unpersist()
+    frequent.unpersist()
 
     rows = table.select("doc_id", "n_shingles", "set_key").join(components, "set_key", "left")
     rows = rows.withColumn("component", F.coalesce("component", "set_key"))

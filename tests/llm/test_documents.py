@@ -68,6 +68,32 @@ def test_similar_documents_in_blocks(spark, monkeypatch):
     assert {r.component_id for r in found} == {0}
 
 
+@pytest.mark.parametrize("block", [3, 512])
+def test_chains_of_near_copies(spark, monkeypatch, block):
+    """Copies that drift away from the first, texts that share only a passage,
+    and longer and shorter versions."""
+    monkeypatch.setattr(similarity, "BLOCK_SETS", block)
+    choose, texts = random.Random(11), []
+    for family in range(4):
+        words = invented(family, 90, words=300).split()
+        for step in range(12):
+            texts.append(" ".join(words))
+            at = choose.randrange(len(words))
+            words = words[:at] + [f"n{family}{step}"] * choose.randint(0, 2) + words[at + choose.randint(0, 3):]
+    shared = invented(77, 30)
+    texts += [f"{invented(i, 60, words=300)} {shared}" for i in range(100, 110)]
+    sets = [shingles(t) for t in texts]
+    component = list(range(len(texts)))
+    for a, x in enumerate(sets):
+        for b in range(a):
+            if 100 * len(x & sets[b]) >= 80 * len(x | sets[b]):
+                old, new = sorted((component[a], component[b]))[::-1]
+                component = [new if c == old else c for c in component]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(4)
+    assert {r.doc_id: r.component_id for r in similarity.similar_documents(rows).collect()} == dict(enumerate(component))
+    assert len(set(component[:48])) < 30
+
+
 def cut_by_hand(texts):
     seen, result = set(), {}
     for i, text in sorted(texts.items()):
