@@ -126,13 +126,16 @@ class ToxicityModel:
     """A fitted lexicon, its trees and their calibration."""
 
     lexicon: dict[str, float]
-    trees: GBTClassificationModel
-    calibration: IsotonicRegressionModel
+    trees: GBTClassificationModel | None
+    calibration: IsotonicRegressionModel | None
 
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add score (0 to 1, higher: likelier toxic) and predicted (1 from
         0.5 on) to every row; columns of these names are replaced. Only the
-        text counts."""
+        text counts. A model without trees finds nothing toxic (score 0)."""
+        if self.trees is None:
+            kept = docs.select(*[c for c in docs.columns if c not in ("score", "predicted")])
+            return kept.withColumns({"score": F.lit(0.0), "predicted": F.lit(0)})
         own = [F.col(f"_row.{c}") for c in docs.columns if c not in ("score", "predicted")]
         rows = docs.select(F.struct(*docs.columns).alias("_row"), _features(F.col(text), self.lexicon).alias("features"))
         raw = self.trees.transform(rows).select("_row", vector_to_array("probability")[1].alias("margin"))
@@ -148,7 +151,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_documents: int = MOST_
     At most most_documents labels are used, those with the smallest hashes of
     their doc_id. Half of them give the lexicon, three eighths the trees and
     the rest the calibration, so each part sees how the one before it does on
-    texts that are new to it. Raises ValueError if a part has one class only.
+    texts that are new to it. If a part has one class only, there is nothing to
+    learn from, and the model is without trees.
     """
     text_session(docs)
     chosen = (
@@ -161,9 +165,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_documents: int = MOST_
     features = rows.where("part >= 4").select("part", F.col("toxic").cast("double").alias("label"), _features(F.col("text"), lexicon).alias("features"))
     features = stage(features.coalesce(4), "toxicity-features")
     training, calibration = features.where("part < 7"), features.where("part = 7")
-    for name, rows_of in (("trees", training), ("calibration", calibration)):
-        if rows_of.select("label").distinct().count() < 2:
-            raise ValueError(f"the labelled documents for the {name} are all of one class")
+    if any(part.select("label").distinct().count() < 2 for part in (training, calibration)):
+        return ToxicityModel(lexicon, None, None)
     trees = GBTClassifier(maxIter=15, maxDepth=3, stepSize=0.3, seed=1).fit(training)
     margins = trees.transform(calibration).select("label", vector_to_array("probability")[1].alias("margin"))
     return ToxicityModel(lexicon, trees, IsotonicRegression(featuresCol="margin", labelCol="label").fit(margins))

@@ -223,3 +223,10 @@ def test_items_of_few_shingles_are_always_found():
     for first, data, offsets in text_chunks(pa.array(texts, pa.large_string())):
         found |= {(first + text, item): share for (text, item), share in index.search(data, offsets).items()}
     assert found == {(i, i): 1.0 for i in range(len(items))}
+
+
+def test_toxicity_without_labels_of_both_kinds(spark):
+    docs = spark.createDataFrame([(1, "some text", 5), (2, None, 6)], "doc_id bigint, text string, score int")
+    for labels in ([], [(1, 0)]):
+        model = toxicity.fit_toxicity(docs, spark.createDataFrame(labels, "doc_id bigint, toxic int"))
+        assert {(r.doc_id, r.score, r.predicted) for r in model.score(docs).collect()} == {(1, 0.0, 0), (2, 0.0, 0)}
