@@ -16,8 +16,9 @@ from candela.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that a model of the labels does not find toxic."""
     labels = read_table(spark, tables_dir, "labels").where(~held_out())
-    scored = toxicity.fit_toxicity(docs, labels).score(docs)
-    return scored.where("predicted = 0").select(*docs.columns)
+    # Whole rows in one column, so that the scores replace none of theirs.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    return toxicity.fit_toxicity(docs, labels).score(rows).where("predicted = 0").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
