@@ -10,12 +10,11 @@ their sets, and these compared in full.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candela.llm.components import connected_components
@@ -86,10 +85,10 @@ def shingle_table(docs: DataFrame) -> DataFrame:
     )
 
 
-def _size_class(n: int) -> int:
+def _size_class(n: Column) -> Column:
     """Similar sets are in the same class or in neighbouring ones: their sizes
     differ by a quarter at most, and classes are a little wider than that."""
-    return int(math.log(n, 1.26))
+    return F.floor(F.log(1.26, n)).cast("int")
 
 
 def _prefix_length(n: int) -> int:
@@ -161,23 +160,22 @@ def _prefix_groups(sets: DataFrame, frequent, chosen=None) -> DataFrame:
 
 
 def _postings(groups: DataFrame, wanted=None) -> DataFrame:
-    """shingle, group_key and size class for each shingle of the groups'
-    prefixes; wanted: a broadcast filter that the shingles must pass."""
+    """shingle and group_key for each shingle of the groups' prefixes; wanted: a
+    broadcast filter that the shingles must pass."""
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [_unpacked(d.as_buffer()) for d in batch.column(2)]
+            parts = [_unpacked(d.as_buffer()) for d in batch.column(1)]
             if not parts:
                 continue
-            shingles, lengths = np.concatenate(parts), [len(p) for p in parts]
-            keys = np.repeat(batch.column(0).to_numpy(), lengths)
-            sizes = np.repeat([_size_class(n) for n in batch.column(1).to_pylist()], lengths).astype(np.int32)
+            shingles = np.concatenate(parts)
+            keys = np.repeat(batch.column(0).to_numpy(), [len(p) for p in parts])
             if wanted is not None:
                 kept = passes(wanted.value, shingles)
-                shingles, keys, sizes = shingles[kept], keys[kept], sizes[kept]
-            yield pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64)), pa.array(keys), pa.array(sizes)], names=["shingle", "group_key", "size"])
+                shingles, keys = shingles[kept], keys[kept]
+            yield pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64)), pa.array(keys)], names=["shingle", "group_key"])
 
-    return groups.select("group_key", "n", "data").mapInArrow(spread, "shingle bigint, group_key bigint, size int")
+    return groups.select("group_key", "data").mapInArrow(spread, "shingle bigint, group_key bigint")
 
 
 def _count_common(sets: list[np.ndarray], common: np.ndarray, width: int = 2048) -> None:
@@ -310,18 +308,19 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     sets = table.where("n_shingles > 0")
     frequent = spark.sparkContext.broadcast(_frequent_shingles(sets))
     groups = stage(_prefix_groups(sets, frequent), "prefix-groups")
-    met = _postings(groups).groupBy("shingle").agg(F.min("group_key").alias("a"), F.max("group_key").alias("b")).where("a <> b")
+    # All groups with a common prefix shingle meet in the unit of the least.
+    met = _postings(groups).groupBy("shingle").agg(F.min("group_key").alias("unit"), F.max("group_key").alias("other"))
+    met = stage(met.where("unit <> other").select("shingle", "unit"), "met")
     wanted = spark.sparkContext.broadcast(bit_filter(met, "shingle"))
-
-    # All groups of like size with a common prefix shingle stand in the unit of
-    # the least. A level has two neighbouring size classes; one that has only the
-    # smaller is the level below again.
-    postings = stage(_postings(groups, wanted), "postings")
+    meeting = _postings(groups, wanted).join(met, "shingle").select("unit", F.col("group_key").alias("key")).distinct()
+    # Within a unit, only groups of like size meet. A level has two neighbouring
+    # size classes; one that has only the smaller is the level below again.
+    sizes = groups.select(F.col("group_key").alias("key"), _size_class(F.col("n")).alias("size")).distinct()
+    meeting = stage(meeting.join(sizes, "key").withColumn("level", F.explode(F.array(F.col("size"), F.col("size") + 1))), "meeting")
     wanted.unpersist()
-    levels = postings.withColumn("level", F.explode(F.array(F.col("size"), F.col("size") + 1)))
-    least = levels.groupBy("shingle", "level").agg(F.min("group_key").alias("unit"), F.max("group_key").alias("b"), F.max("size").alias("largest"))
-    least = least.where("unit <> b and largest = level").select("shingle", "level", "unit")
-    meeting = stage(levels.join(least, ["shingle", "level"]).select("unit", F.col("group_key").alias("key")).distinct(), "meeting")
+    levels = meeting.groupBy("unit", "level").agg(F.count("*").alias("members"), F.max("size").alias("largest"))
+    levels = levels.where("members > 1 and largest = level").select("unit", "level")
+    meeting = meeting.join(levels, ["unit", "level"]).select(F.xxhash64("unit", "level").alias("unit"), "key")
 
     def prefixes(chosen) -> DataFrame:
         return _prefix_groups(sets, frequent, chosen).select(F.col("group_key").alias("key"), "n", "end", "data")
