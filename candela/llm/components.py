@@ -23,10 +23,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = large.groupBy("a").agg(F.min("b").alias("least"))
         small = large.join(least, "a").select(F.when(F.col("b") > F.col("least"), F.col("b")).otherwise(F.col("a")).alias("a"), F.col("least").alias("b"))
         hung = stage(small.where("a <> b").distinct(), "links")
-        roots = hung.select("b").distinct().join(hung.select(F.col("a").alias("b")).distinct(), "b", "left_semi")
-        several = hung.groupBy("a").count().where("count > 1")
+        # Done if nobody hangs on several nodes, or on one that itself hangs.
+        ends = hung.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+        ends = ends.unionAll(hung.select("b", F.lit(0), F.lit(1)))
         edges = hung
-        if roots.isEmpty() and several.isEmpty():
+        if ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1").isEmpty():
             break
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionAll(
         edges.select("b", "b").distinct().toDF("node", "component")
