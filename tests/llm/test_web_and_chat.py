@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import random
 
 from pyspark.sql import functions as F
 
@@ -38,6 +39,50 @@ def test_names_around_an_article_do_not_hide_it():
     assert [b["place"] for b in open_story] == ["open", "furniture"]
 
 
+def test_adverts_in_any_element_go():
+    def article(source):
+        return [b["text"] for b in pages.page_blocks(f"<article>{source}</article>") if b["place"] == "article"]
+
+    assert article("<p>One.<p class='ad'>Buy<p>Two.") == ["One.", "Two."]
+    assert article("<p>One <span class=ad>Buy <b>now</b> <span>here</span></span>and two<i>!</i></p>") == ["One and two!"]
+    assert article("<ul><li class=share>Send<ul><li>x</li></ul>y</li><li>Three</ul><h2 id=related>More</h2>Four") == ["Three", "Four"]
+    assert article("<p>One</span></p><blockquote class=promo><blockquote>x</blockquote>y</blockquote>Two") == ["One", "Two"]
+    outside = pages.page_blocks("Start <a class=share>Send</a> end")
+    assert [(b["place"], b["text"]) for b in outside] == [("open", "Start"), ("furniture", "Send"), ("open", "end")]
+
+
+def test_repeated_runs_of_a_site_go(spark):
+    """Made-up pages without an article element, against a plain search."""
+    choose, depth = random.Random(5), pages.REPEATED_TOKENS
+    bars = [" ".join(f"bar{b}x{i}" for i in range(n)) for b, n in enumerate((7, 8, 30))]
+    bodies = []
+    for page in range(12):
+        own = [" ".join(f"p{page}w{k}x{i}" for i in range(choose.randint(1, 20))) for k in range(3)]
+        parts = own + choose.sample(bars, 2)
+        choose.shuffle(parts)
+        bodies.append(" ".join(parts))
+    bodies += [bodies[0], "only here " * 30, "only here " * 30, bars[2]]
+    expected = []
+    for body in bodies:
+        tokens = body.split()
+        others = [f" {' '.join(b.split())} " for b in set(bodies) - {body}]
+        gone = set()
+        for at in range(len(tokens) - depth + 1):
+            if any(f" {' '.join(tokens[at:at + depth])} " in o for o in others):
+                gone.update(range(at, at + depth))
+        expected.append(" ".join(t for i, t in enumerate(tokens) if i not in gone))
+    rows = [(i, f"http://a.b/{i}", f"<div>{b}</div>") for i, b in enumerate(bodies)]
+    rows.append((99, "http://c.d/", f"<div>{bodies[1]}</div>"))
+    found = {r.page_id: r.text for r in pages.main_text(spark.createDataFrame(rows, PAGE)).collect()}
+    assert found == dict(enumerate(expected)) | {99: " ".join(bodies[1].split())}
+
+
+def test_long_pages_take_time_in_proportion(spark):
+    long = " ".join(f"w{i}" for i in range(200_000))
+    rows = [(i, "http://a.b/", f"<div>own{i} {long}</div>") for i in range(2)]
+    assert {r.text for r in pages.main_text(spark.createDataFrame(rows, PAGE)).collect()} == {"own0", "own1"}
+
+
 def test_archives_round_trip(spark):
     html = ["<p>é</p>\r\n\r\nWARC/1.1", "<p>b</p>", "<p>b</p>", None, "", "x" * 3_000_000]
     rows = [(i, f"http://a.b/{i}" if i else None, h) for i, h in enumerate(html)] + [(None, None, "<p>b</p>"), (1, "u", "<p>b</p>")]
