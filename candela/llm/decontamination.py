@@ -156,6 +156,11 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns."""
-    found = find_benchmark_items(docs, benchmark).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    """The documents that hold no benchmark item, with all their columns.
+
+    Rows are judged by their own text, also those without a doc_id or with one
+    that other texts have too."""
+    key = F.xxhash64("doc_id", "text")
+    found = find_benchmark_items(docs.select(key.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("key")).distinct()
+    rows = docs.select(key.alias("key"), F.struct(*docs.columns).alias("row"))
+    return rows.join(found, "key", "left_anti").select("row.*")

@@ -137,6 +137,15 @@ def test_benchmark_items_in_documents(spark, docs, texts):
     assert decontamination.drop_contaminated(docs, benchmark).count() == len(texts) - 3
 
 
+def test_each_row_is_searched_for_benchmark_items(spark):
+    item, clean = invented(1, 30), invented(2, 40)
+    rows = [(None, f"x {item} y", 1), (None, clean, 2), (5, item, 3), (5, clean, 4), (5, None, 5), (None, None, 6), (7, clean, 7), (7, clean, 7)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, found int")
+    kept = decontamination.drop_contaminated(table, spark.createDataFrame([(0, item)], "item_id bigint, text string"))
+    assert kept.columns == table.columns
+    assert sorted(r["found"] for r in kept.collect()) == [2, 4, 5, 6, 7, 7]
+
+
 def test_quality_measures(docs, texts):
     judged = quality.judge(quality.text_measures(docs))
     for r in judged.collect():
