@@ -133,15 +133,18 @@ def rebuild_table_from_log(spark: SparkSession, tables_dir: str, target: str | N
     the rebuilt table."""
     target = target or run_dir(spark, "trades-rebuilt")
     log = read_log(spark, tables_dir, "trade_log", "earliest", "latest")
-    # Parsed once, feeding both the table and the quarantine.
-    assessed = ops.assess_records(log).persist()
-    try:
-        rebuild_id = 0
-        trades = ops.trades_from_assessed(assessed).withColumns(
-            {"batch_id": F.lit(rebuild_id).cast("bigint"), "committed_at": F.current_timestamp()}
-        )
-        rebuild_table(trades, target)
-        ops.rejected(assessed).write.mode("overwrite").parquet(f"{target}_quarantine")
-    finally:
-        assessed.unpersist()
+    # Parsed once, feeding both the table and the quarantine. Stored, not cached:
+    # a task then reads a file split of bounded size, however long the log is.
+    # The raw value, by far the widest column, is for the quarantine only.
+    value = F.when(F.col("reason") != "ok", F.col("value"))
+    parsed = ops.assess_records(log).withColumn("value", value).drop("topic", "timestampType")
+    stored = run_dir(spark, "log-assessed")
+    parsed.write.parquet(stored)
+    assessed = spark.read.schema(parsed.schema).parquet(stored)
+    rebuild_id = 0
+    trades = ops.trades_from_assessed(assessed).withColumns(
+        {"batch_id": F.lit(rebuild_id).cast("bigint"), "committed_at": F.current_timestamp()}
+    )
+    rebuild_table(trades, target)
+    ops.rejected(assessed).write.mode("overwrite").parquet(f"{target}_quarantine")
     return read_trades(spark, target).select(*INGESTED_COLUMNS)

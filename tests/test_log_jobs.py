@@ -126,6 +126,17 @@ def test_pair_export_matches_stored_order(spark, sf001):
     assert {r[0] for r in spark_rows(df)} == both
 
 
+def test_rebuild_stores_parsed_records_without_accepted_values(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr(log_views, "run_dir", lambda spark, name: f"{tmp_path}/{name}")
+    rebuilt = {(r.partition, r.offset) for r in log_views.rebuild_table_from_log(spark, sf001).collect()}
+    parsed = spark.read.parquet(f"{tmp_path}/log-assessed")
+    assert rebuilt == {(r.partition, r.offset) for r in parsed.where("reason = 'ok' and value is null").collect()}
+    values = {(r["partition"], r["offset"]): r["value"] for r in brute.log_records(sf001)}
+    rejects = spark.read.parquet(f"{tmp_path}/trades-rebuilt_quarantine").collect()
+    assert rejects and len(rebuilt) + len(rejects) == len(values)
+    assert all(r.value == values[r.partition, r.offset] for r in rejects)
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_routing_audit(spark, data_root, scale):
     import json as _json
