@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import functools
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pyspark.sql.streaming import StreamingQuery
@@ -63,6 +63,16 @@ def _in_files_of(rows: DataFrame, hours: dict[str, tuple[int, int]], target_file
     return rows.repartition(sum(files.values()), "hour_id", share)
 
 
+def _worth_merging(small: DataFrame) -> DataFrame:
+    """The small files of each hour without those of earlier compactions that are
+    larger than all that would be merged into them. So a row is rewritten each
+    time its file has doubled, not each time that new files have come."""
+    by_size = Window.partitionBy("hour_id").orderBy("rewritten", "file_size_in_bytes", "file")
+    smaller = F.sum("file_size_in_bytes").over(by_size.rowsBetween(Window.unboundedPreceding, -1))
+    ranked = small.withColumn("fits", ~F.col("rewritten") | (F.col("file_size_in_bytes") <= smaller))
+    return ranked.withColumn("fits", F.bool_and("fits").over(by_size)).where("fits").drop("fits")
+
+
 def compact(
     spark: SparkSession,
     path: str,
@@ -75,7 +85,8 @@ def compact(
 
     Chosen are hours below ``before_hour_id`` with at least ``min_input_files``
     files under the target size that no compaction has made. Their small files
-    are merged into as many as their bytes need and swapped in one step (see
+    are merged into as many as their bytes need, with those of earlier compactions
+    that are no larger, and swapped in one step (see
     :mod:`candela.sources.live_files`), so an ingest may append to the same hours
     all the while, and an interrupted run changes nothing.
     """
@@ -84,6 +95,7 @@ def compact(
     fresh = files.where("not rewritten").withColumn("record_count", F.lit(0).cast("bigint"))
     plan = compaction_plan(fresh, before_hour_id, target_file_bytes, min_input_files).select("hour_id")
     small = files.where(F.col("file_size_in_bytes") < target_file_bytes).join(plan, "hour_id", "left_semi")
+    small = _worth_merging(small)
     # One row per chosen hour: bounded by the number of hour partitions.
     chosen = {
         r.hour_id: (r.n, r.bytes)

@@ -65,6 +65,14 @@ def test_compacted_hours_wait_for_new_small_files(spark, path):
     assert replaced.count() == 15 and replaced.join(upkeep.list_files(spark, path), "file_path").count() == 0
 
 
+def test_large_compacted_files_wait_until_the_new_ones_match_them(spark):
+    sizes = {"a": [10, 10, -15, -30, -100], "b": [10, 1, -15, -20]}  # below zero: made by a compaction
+    rows = [(hour, s < 0, abs(s), f"{i}") for hour, all_sizes in sizes.items() for i, s in enumerate(all_sizes)]
+    small = spark.createDataFrame(rows, "hour_id string, rewritten boolean, file_size_in_bytes bigint, file string")
+    merged = sorted((r.hour_id, r.file_size_in_bytes) for r in upkeep._worth_merging(small).collect())
+    assert merged == [("a", 10), ("a", 10), ("a", 15), ("a", 30), ("b", 1), ("b", 10)]
+
+
 @pytest.mark.parametrize("step", ["_in_files_of", "publish"])
 def test_interrupted_compaction_changes_nothing(spark, path, monkeypatch, step):
     def fail(*_):

@@ -140,3 +140,16 @@ def test_wall_clock_is_seven_hours_ahead_at_all_times(spark):
         times.to_wall_clock(times.parse_instant(F.col("t"))).cast("string").alias("w")
     )
     assert row.first().w == "1900-01-01 07:00:00"
+
+
+def test_slices_of_a_large_batch_use_all_cores(spark, monkeypatch):
+    from candela.streaming.ingest import BatchWriter
+
+    written = []
+    monkeypatch.setattr(BatchWriter, "write", lambda self, batch, batch_id: written.append(batch.select("offset").collect()) or parts.append(
+        batch.select(F.spark_partition_id().alias("p")).distinct().count()))
+    parts = []
+    log = log_rows(spark, [value(i) for i in range(800)]).coalesce(1)
+    BatchWriter("t", "q", "m", max_records=400)(log, 0)
+    assert sum(map(len, written)) == 800 and len(written) > 1
+    assert min(parts) == spark.sparkContext.defaultParallelism
