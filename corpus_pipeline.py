@@ -17,8 +17,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     """Documents that a model of the labels does not find toxic."""
     labels = read_table(spark, tables_dir, "labels").where(~held_out())
     # Whole rows in one column, so that the scores replace none of theirs.
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
-    return toxicity.fit_toxicity(docs, labels).score(rows).where("predicted = 0").select("row.*")
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    return toxicity.fit_toxicity(docs, labels).score(rows, "row.text").where("predicted = 0").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

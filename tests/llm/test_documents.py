@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from candela.llm import bpe, decontamination, packing, quality, repeats, similarity, toxicity
+from candela.llm import bpe, decontamination, packing, quality, repeats, similarity, staging, toxicity
 from candela.llm.hashing import text_chunks
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -239,3 +239,9 @@ def test_toxicity_without_labels_of_both_kinds(spark):
     for labels in ([], [(1, 0)]):
         model = toxicity.fit_toxicity(docs, spark.createDataFrame(labels, "doc_id bigint, toxic int"))
         assert {(r.doc_id, r.score, r.predicted) for r in model.score(docs).collect()} == {(1, 0.0, 0), (2, 0.0, 0)}
+
+
+def test_scans_of_texts_decode_small_batches(spark):
+    """A scan holds as many texts at once as a Python worker gets."""
+    staging.text_session(spark.range(1))
+    assert spark.conf.get("spark.sql.parquet.columnarReaderBatchSize") == spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
