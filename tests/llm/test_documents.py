@@ -60,6 +60,14 @@ def test_components_of_similar_documents(docs, texts):
     assert {r.doc_id for r in kept.collect()} == {i for i, c in component.items() if i == c}
 
 
+def test_prefixes_are_compared_by_the_beginnings_of_their_hashes():
+    # Two prefixes of 21 hashes that all begin alike, and one that shares nothing with them.
+    alike, other = bytes(3 * 21), bytes(range(1, 1 + 3 * 21))
+    table = pa.table({"data": [alike, alike, other], "n": [100] * 3, "end": [5] * 3})
+    similar = similarity.maybe_similar_groups(table)
+    assert (similar[0, 1], similar[0, 2], similar[1, 2]) == (True, False, False)
+
+
 def test_similar_documents_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(similarity, "BLOCK_SETS", 4)
     words = invented(3, 100).split()
